@@ -1,0 +1,408 @@
+"""Parallel XML parsing of dump files stored as lines.
+
+A dump file arrives as rows ``(File, LineNo, Line)``; its text is the lines in
+LineNo order joined by line feeds. One file can be far larger than a task, so
+no step handles a whole file. The work runs in three Spark stages:
+
+1. **Lex** (one task per chunk of ``chunk_lines`` lines). A regular-expression
+   lexer reduces each chunk to its element-stack effect: the end tags it closes
+   from before the chunk, the start tags it leaves open, the number of start
+   tags per name, and how far its last token runs into the next chunk. Each
+   chunk also receives the first ``lookahead`` lines of the next chunk, so a
+   token or a record crossing the boundary can be finished.
+2. **Combine** (one small group per file). Chunk summaries, a few tags each,
+   are folded in order into the open-element stack at each chunk start and the
+   running tag counts. This is the only per-file step and its input is
+   O(chunks x depth), not the file.
+3. **Parse** (one task per chunk). Python's standard ``expat`` parser is primed
+   with the chunk's open start tags (so namespace declarations and nesting are
+   in scope) and fed the chunk. It checks XML 1.0 well-formedness, decodes
+   entities once and emits the matched records with their file-wide position.
+
+The first chunk that reports an error sees a correct stack, because every
+chunk before it is well formed; so the smallest reported line is the file's
+first bad line. A file that ends early is reported at its last line.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+from xml.parsers import expat
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dumpling.session import ensure_checkpoint_dir, ship_package
+
+DEFAULT_CHUNK_LINES = 20_000
+DEFAULT_LOOKAHEAD = 256
+
+# Markup tokens: comment, CDATA section, processing instruction or declaration,
+# document type, end tag, start or empty-element tag. Attribute values may not
+# hold '<', so a cut-off tag never swallows the lines after it.
+TOKEN = re.compile(
+    r"<!--.*?-->"
+    r"|<!\[CDATA\[.*?\]\]>"
+    r"|<\?.*?\?>"
+    r"|<!DOCTYPE(?:[^\[>]|\[.*?\])*>"
+    r"|</(?P<end>[^\s<>/\"'=]+)\s*>"
+    r"|<(?P<start>[^\s<>/!?\"'=][^\s<>/\"'=]*)(?:\s+[^\s<>/\"'=]+\s*=\s*(?:\"[^\"<]*\"|'[^'<]*'))*\s*(?P<empty>/?)>",
+    re.S,
+)
+
+LEX_SCHEMA = (
+    "File string, Chunk long, FirstLine long, LastLine long, Overhang int, FirstToken int, "
+    "Closes array<string>, Opens array<string>, Counts map<string,bigint>"
+)
+PLAN_SCHEMA = (
+    "File string, Chunk long, Skip int, Prime array<string>, AfterRoot boolean, IsLast boolean, "
+    "FileLastLine long, Overhang int, Before map<string,bigint>"
+)
+PARSE_SCHEMA = (
+    "File string, Kind string, Pos long, Line long, Col long, EndLine long, EndCol long, Name string, "
+    "AttrK array<string>, AttrV array<string>, ChildK array<string>, ChildV array<string>"
+)
+
+
+def local_name(name: str) -> str:
+    return name.rsplit(":", 1)[-1]
+
+
+@dataclass(frozen=True)
+class Match:
+    """Which elements are records: an exact name, or a local name ignoring any prefix."""
+
+    exact: str | None = None
+    local: str | None = None
+
+    def __call__(self, name: str) -> bool:
+        if self.exact is not None:
+            return name == self.exact
+        return local_name(name) == self.local
+
+    def offset(self, before: dict) -> int:
+        return int(sum(v for k, v in before.items() if self(k)))
+
+
+def chunk_lines(lines: DataFrame, chunk: int, lookahead: int) -> DataFrame:
+    """Lines keyed by ``(File, Chunk)``; each chunk also gets the next chunk's first lines."""
+    base = lines.select(
+        "File", "LineNo", "Line",
+        F.floor((F.col("LineNo") - 1) / F.lit(chunk)).cast("long").alias("Chunk"),
+        F.lit(False).alias("Ahead"),
+    )
+    ahead = base.where((((F.col("LineNo") - 1) % F.lit(chunk)) < F.lit(lookahead)) & (F.col("Chunk") > 0)).select(
+        "File", "LineNo", "Line", (F.col("Chunk") - 1).alias("Chunk"), F.lit(True).alias("Ahead")
+    )
+    return base.unionByName(ahead)
+
+
+def _frame(columns: dict) -> pd.DataFrame:
+    """A pandas frame whose columns stay Python objects, so empty list columns convert to Arrow."""
+    return pd.DataFrame({k: pd.Series(v, dtype=object) for k, v in columns.items()})
+
+
+def _split(pdf: pd.DataFrame):
+    pdf = pdf.sort_values("LineNo")
+    own = pdf[~pdf["Ahead"]]
+    ahead = pdf[pdf["Ahead"]]
+    return own, ahead
+
+
+def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
+    own, ahead = _split(pdf)
+    if own.empty:
+        return _frame({c: [] for c in ["File", "Chunk", "FirstLine", "LastLine", "Overhang", "FirstToken", "Closes", "Opens", "Counts"]})
+    text = "\n".join(own["Line"].tolist())
+    full = text + ("\n" + "\n".join(ahead["Line"].tolist()) if not ahead.empty else "")
+    closes: list[str] = []
+    opens: list[tuple[str, str]] = []
+    counts: dict[str, int] = {}
+    last_end = 0
+    first = -1
+    for m in TOKEN.finditer(full):
+        if m.start() >= len(text):
+            break
+        if first < 0:
+            first = m.start()
+        last_end = m.end()
+        if m.group("end") is not None:
+            if opens:
+                opens.pop()
+            else:
+                closes.append(m.group("end"))
+        elif m.group("start") is not None:
+            name = m.group("start")
+            counts[name] = counts.get(name, 0) + 1
+            if not m.group("empty"):
+                opens.append((name, m.group(0)))
+    overhang = max(0, last_end - len(text) - 1)
+    return pd.DataFrame(
+        {
+            "File": [own["File"].iloc[0]],
+            "Chunk": [int(own["Chunk"].iloc[0])],
+            "FirstLine": [int(own["LineNo"].iloc[0])],
+            "LastLine": [int(own["LineNo"].iloc[-1])],
+            "Overhang": [overhang],
+            "FirstToken": [first],
+            "Closes": [closes],
+            "Opens": [[t for _, t in opens]],
+            "Counts": [counts],
+        }
+    )
+
+
+def _plan(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("Chunk")
+    stack: list[str] = []
+    before: dict[str, int] = {}
+    seen_element = False
+    prev_overhang = 0
+    rows = []
+    last_chunk = int(pdf["Chunk"].iloc[-1])
+    file_last = int(pdf["LastLine"].iloc[-1])
+    for rec in pdf.itertuples(index=False):
+        if rec.Chunk > 0 and 0 <= rec.FirstToken < prev_overhang:
+            raise ValueError(
+                f"{rec.File}: markup holding '<' crosses the chunk boundary before line {rec.FirstLine}; "
+                "use a larger chunk size"
+            )
+        rows.append(
+            {
+                "File": rec.File,
+                "Chunk": int(rec.Chunk),
+                "Skip": int(prev_overhang),
+                "Prime": list(stack),
+                "AfterRoot": bool(seen_element and not stack),
+                "IsLast": int(rec.Chunk) == last_chunk,
+                "FileLastLine": file_last,
+                "Overhang": int(rec.Overhang),
+                "Before": dict(before),
+            }
+        )
+        for name in list(rec.Closes):
+            if stack:
+                stack.pop()
+        stack.extend(list(rec.Opens))
+        for k, v in dict(rec.Counts).items():
+            before[k] = before.get(k, 0) + int(v)
+            seen_element = True
+        prev_overhang = int(rec.Overhang)
+    return pd.DataFrame(rows)
+
+
+class _Collector:
+    """Expat callbacks that collect matched records with attributes and direct-child text."""
+
+    def __init__(self, parser, match: Match, base_depth: int, after_root: bool):
+        self.p = parser
+        self.match = match
+        self.depth = 0
+        self.base = base_depth
+        self.after_root = after_root
+        self.priming = True
+        self.open: list[dict] = []  # records being built, innermost last
+        self.done: list[dict] = []
+        self.junk: tuple[int, int] | None = None
+        self.owning = True
+        self.count = 0
+
+    def start(self, name, attrs):
+        self.depth += 1
+        if self.priming:
+            return
+        if self.after_root and self.depth == self.base + 1 and self.junk is None:
+            self.junk = (self.p.CurrentLineNumber, self.p.CurrentColumnNumber)
+        for rec in self.open:
+            if self.depth == rec["depth"] + 1:
+                rec["children"].append([local_name(name), [], True])
+            elif self.depth == rec["depth"] + 2 and rec["children"]:
+                rec["children"][-1][2] = False
+        if self.match(name):
+            self.count += 1
+            pairs = [(attrs[i], attrs[i + 1]) for i in range(0, len(attrs), 2)]
+            self.open.append(
+                {
+                    "name": name, "depth": self.depth, "attrs": pairs, "children": [], "seq": self.count,
+                    "line": self.p.CurrentLineNumber, "col": self.p.CurrentColumnNumber, "owned": self.owning,
+                }
+            )
+
+    def end(self, name):
+        if not self.priming and self.open and self.open[-1]["depth"] == self.depth:
+            rec = self.open.pop()
+            rec["end"] = (self.p.CurrentLineNumber, self.p.CurrentColumnNumber)
+            self.done.append(rec)
+        self.depth -= 1
+
+    def chars(self, data):
+        if self.priming:
+            return
+        if self.after_root and self.depth == self.base and self.junk is None and data.strip():
+            self.junk = (self.p.CurrentLineNumber, self.p.CurrentColumnNumber)
+        for rec in self.open:
+            if self.depth == rec["depth"] + 1 and rec["children"] and rec["children"][-1][2]:
+                rec["children"][-1][1].append(data)
+
+
+def _parse_chunk(match: Match):
+    def run(lines: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+        out = {c: [] for c in ["File", "Kind", "Pos", "Line", "Col", "EndLine", "EndCol", "Name", "AttrK", "AttrV", "ChildK", "ChildV"]}
+        if lines.empty or plan.empty:
+            return _frame(out)
+        ctx = plan.iloc[0]
+        own, ahead = _split(lines)
+        if own.empty:
+            return _frame(out)
+        text = "\n".join(own["Line"].tolist())
+        first_line = int(own["LineNo"].iloc[0])
+        skip = int(ctx["Skip"])
+        base_line = first_line + text[:skip].count("\n")
+        body = text[skip:]
+        ahead_lines = ahead["Line"].tolist()
+        prime = [t.replace("\n", " ").replace("\r", " ").replace("\t", " ") for t in list(ctx["Prime"])]
+        after_root = bool(ctx["AfterRoot"])
+        if after_root:
+            prime = ["<_dumpling_after_root>"]
+        parser = expat.ParserCreate()
+        parser.ordered_attributes = True
+        parser.buffer_text = True
+        col = _Collector(parser, match, len(prime), after_root)
+        parser.StartElementHandler = col.start
+        parser.EndElementHandler = col.end
+        parser.CharacterDataHandler = col.chars
+        offset = match.offset(dict(ctx["Before"]))
+        error = None
+        try:
+            if prime:
+                parser.Parse("".join(prime), False)
+            col.priming = False
+            parser.Parse(body, False)
+        except expat.ExpatError as e:
+            error = (base_line + e.lineno - 1, e.offset)
+        if error is None and col.junk is not None:
+            error = (base_line + col.junk[0] - 1, col.junk[1])
+        ahead_text = "\n".join(ahead_lines)
+        overhang = int(ctx["Overhang"])
+        if error is None and overhang > 0 and ahead_lines:
+            try:
+                parser.Parse("\n" + ahead_text[:overhang], False)
+            except expat.ExpatError as e:
+                error = (base_line + e.lineno - 1, e.offset)
+        too_long = False
+        if error is None:
+            col.owning = False
+            if bool(ctx["IsLast"]):
+                try:
+                    if after_root:
+                        parser.Parse("</_dumpling_after_root>", False)
+                    parser.Parse("", True)
+                except expat.ExpatError:
+                    error = (int(ctx["FileLastLine"]), 1 << 30)
+                if error is None and col.junk is not None:
+                    error = (base_line + col.junk[0] - 1, col.junk[1])
+            else:
+                # Finish records that started here and close in the next chunk's first lines.
+                rest = ahead_text[overhang:].split("\n") if ahead_lines else []
+                if overhang == 0 and rest:
+                    rest[0] = "\n" + rest[0]
+                fed = 0
+                try:
+                    while any(r["owned"] for r in col.open) and fed < len(rest):
+                        parser.Parse(rest[fed] if fed == 0 else "\n" + rest[fed], False)
+                        fed += 1
+                except expat.ExpatError:
+                    pass  # errors past this chunk's own text belong to the next chunk
+                too_long = any(r["owned"] for r in col.open) and fed >= len(rest)
+        file = ctx["File"]
+        if too_long:
+            out["File"].append(file); out["Kind"].append("long"); out["Pos"].append(None)
+            out["Line"].append(first_line); out["Col"].append(0); out["EndLine"].append(None)
+            out["EndCol"].append(None); out["Name"].append(None)
+            for c in ("AttrK", "AttrV", "ChildK", "ChildV"):
+                out[c].append(None)
+        if error is not None:
+            out["File"].append(file); out["Kind"].append("err"); out["Pos"].append(None)
+            out["Line"].append(int(error[0])); out["Col"].append(int(error[1])); out["EndLine"].append(None)
+            out["EndCol"].append(None); out["Name"].append(None)
+            for c in ("AttrK", "AttrV", "ChildK", "ChildV"):
+                out[c].append(None)
+        for rec in col.done:
+            if not rec["owned"]:
+                continue
+            out["File"].append(file); out["Kind"].append("rec"); out["Pos"].append(offset + rec["seq"])
+            out["Line"].append(base_line + rec["line"] - 1); out["Col"].append(rec["col"])
+            out["EndLine"].append(base_line + rec["end"][0] - 1); out["EndCol"].append(rec["end"][1])
+            out["Name"].append(rec["name"])
+            out["AttrK"].append([k for k, _ in rec["attrs"]])
+            out["AttrV"].append([v for _, v in rec["attrs"]])
+            out["ChildK"].append([k for k, _, _ in rec["children"]])
+            out["ChildV"].append(["".join(parts).strip() for _, parts, _ in rec["children"]])
+        return _frame(out)
+
+    return run
+
+
+@dataclass
+class ParsedDump:
+    """Records and errors of a set of dump files."""
+
+    elements: DataFrame  # File, Pos, Line, Col, EndLine, EndCol, Name, Attrs, Children
+    errors: DataFrame  # File, FirstBadLine, Line, Col (first error per file)
+    chunks: DataFrame  # lexical chunk summaries
+
+    @property
+    def good_elements(self) -> DataFrame:
+        """Records of well-formed files only."""
+        return self.elements.join(self.errors.select("File"), "File", "left_anti")
+
+
+def _pairs(keys: str, values: str):
+    zipped = F.arrays_zip(F.col(keys), F.col(values))
+    return F.transform(zipped, lambda e: F.struct(e[keys].alias("k"), e[values].alias("v")))
+
+
+def lex_chunks(lines: DataFrame, chunk: int = DEFAULT_CHUNK_LINES, lookahead: int = DEFAULT_LOOKAHEAD) -> DataFrame:
+    """Per-chunk lexical summaries (stack effect, tag counts) of dump files."""
+    ship_package(lines.sparkSession)
+    keyed = chunk_lines(lines, chunk, lookahead)
+    return keyed.groupBy("File", "Chunk").applyInPandas(_lex, LEX_SCHEMA)
+
+
+def parse_dump(
+    lines: DataFrame,
+    match: Match,
+    chunk: int = DEFAULT_CHUNK_LINES,
+    lookahead: int = DEFAULT_LOOKAHEAD,
+    checkpoint: bool = True,
+) -> ParsedDump:
+    """Parse dump files given as lines: matched records and the first error of each file."""
+    ship_package(lines.sparkSession)
+    keyed = chunk_lines(lines.select("File", "LineNo", "Line"), chunk, lookahead)
+    summaries = keyed.groupBy("File", "Chunk").applyInPandas(_lex, LEX_SCHEMA)
+    plan = summaries.groupBy("File").applyInPandas(_plan, PLAN_SCHEMA)
+    parsed = keyed.groupBy("File", "Chunk").cogroup(plan.groupBy("File", "Chunk")).applyInPandas(_parse_chunk(match), PARSE_SCHEMA)
+    if checkpoint:
+        ensure_checkpoint_dir(parsed.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    long_records = parsed.where(F.col("Kind") == "long").select("File").distinct()
+    bad = parsed.where(F.col("Kind") == "err").select("File").distinct()
+    unfinished = long_records.join(bad, "File", "left_anti").limit(1).collect()
+    if unfinished:
+        raise ValueError(
+            f"{unfinished[0]['File']}: a record runs past the {lookahead}-line lookahead of its chunk; "
+            "use a larger lookahead"
+        )
+    recs = parsed.where(F.col("Kind") == "rec").select(
+        "File", "Pos", "Line", "Col", "EndLine", "EndCol", "Name",
+        _pairs("AttrK", "AttrV").alias("Attrs"), _pairs("ChildK", "ChildV").alias("Children"),
+    )
+    errs = (
+        parsed.where(F.col("Kind") == "err")
+        .groupBy("File")
+        .agg(F.min(F.struct("Line", "Col")).alias("e"))
+        .select("File", F.col("e.Line").alias("FirstBadLine"), F.col("e.Line").alias("Line"), F.col("e.Col").alias("Col"))
+    )
+    return ParsedDump(elements=recs, errors=errs, chunks=summaries)
