@@ -38,19 +38,19 @@ def files_ending(lines: DataFrame, *suffixes: str) -> DataFrame:
 def attr(name: str) -> F.Column:
     """The value of the attribute written exactly as ``name``, null when absent."""
     hit = F.filter("Attrs", lambda a: a["k"] == F.lit(name))
-    return F.element_at(hit, -1)["v"]
+    return F.try_element_at(hit, F.lit(-1))["v"]
 
 
 def attr_local(name: str) -> F.Column:
     """The value of the attribute whose local name (prefix dropped) is ``name``."""
     hit = F.filter("Attrs", lambda a: F.regexp_replace(a["k"], r"^.*:", "") == F.lit(name))
-    return F.element_at(hit, -1)["v"]
+    return F.try_element_at(hit, F.lit(-1))["v"]
 
 
 def child(name: str) -> F.Column:
     """Leading, stripped text of the last direct child with local name ``name``; null when absent."""
     hit = F.filter("Children", lambda c: c["k"] == F.lit(name))
-    return F.element_at(hit, -1)["v"]
+    return F.try_element_at(hit, F.lit(-1))["v"]
 
 
 def fields(attrs_col="Attrs", children_col="Children") -> F.Column:
