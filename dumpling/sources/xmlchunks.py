@@ -87,7 +87,13 @@ class Match:
 
 
 def chunk_lines(lines: DataFrame, chunk: int, lookahead: int) -> DataFrame:
-    """Lines keyed by ``(File, Chunk)``; each chunk also gets the next chunk's first lines."""
+    """Lines keyed by ``(File, Chunk)``; each chunk also gets the next chunk's first lines.
+
+    The lookahead reaches at most into the next chunk, so a record may run past its
+    chunk by at most ``min(lookahead, chunk)`` lines.
+    """
+    if chunk < 1 or lookahead < 0:
+        raise ValueError("chunk must be positive and lookahead non-negative")
     base = lines.select(
         "File", "LineNo", "Line",
         F.floor((F.col("LineNo") - 1) / F.lit(chunk)).cast("long").alias("Chunk"),
