@@ -36,8 +36,11 @@ def ranked_sample(candidates: DataFrame, k, seed, key: str = "Id", strata: list[
     counts = cand.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_off") < k)
-    # At most 2**20 buckets per stratum start below k, so this side has a fixed bound.
-    picked = cand.join(F.broadcast(starts.select(*strata, "_b", "_off")), [*strata, "_b"])
+    starts = starts.select(*strata, "_b", "_off")
+    if not strata:
+        # Without strata at most 2**20 buckets start below k: a fixed bound, so broadcast.
+        starts = F.broadcast(starts)
+    picked = cand.join(starts, [*strata, "_b"])
     within = Window.partitionBy(*strata, "_b").orderBy("_h", key)
     ranked = picked.withColumn("Rank", F.col("_off") + F.row_number().over(within))
     return ranked.where(F.col("Rank") <= k).select(*strata, key, "Rank")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dumpling.functions.columns import tag_set
 from dumpling.operators.relations import attach_comments, attach_vote_counts, keys, lookup, restrict
 from dumpling.operators.sampling import ranked_sample
+from dumpling.session import materialize
 from dumpling.sources.tables import Forum
 
 log = logging.getLogger(__name__)
@@ -44,9 +45,16 @@ def sampled_question_ids(posts: DataFrame, k, seed) -> DataFrame:
     return ranked_sample(questions(posts).select("Id"), k, seed)
 
 
+def _sample_ids(posts: DataFrame, k, seed) -> DataFrame:
+    """The sampled ids, computed once and stored, since every branch of a report reads them."""
+    return materialize(sampled_question_ids(posts, k, seed).select("Id"))
+
+
 def _report(parents: DataFrame, comments: DataFrame, votes: DataFrame, users: DataFrame, parent_ids: DataFrame | None) -> DataFrame:
     base = parents.select(*POST_COLUMNS)
     if parent_ids is not None:
+        # The sampled rows are few and read by three branches: store them once.
+        base = materialize(base)
         comments = restrict(comments, parent_ids, "PostId")
         votes = restrict(votes.select("PostId"), parent_ids, "PostId")
         users = restrict(users, keys(base, "OwnerUserId"), "Id")
@@ -59,7 +67,7 @@ def _report(parents: DataFrame, comments: DataFrame, votes: DataFrame, users: Da
 
 def question_report(forum: Forum, k=200, seed=42) -> DataFrame:
     """One row per sampled question row and matching owner row, with comments, vote count and profile."""
-    ids = sampled_question_ids(forum.posts, k, seed).select("Id")
+    ids = _sample_ids(forum.posts, k, seed)
     sampled = questions(forum.posts).join(ids, "Id", "left_semi")
     return _report(sampled, forum.comments, forum.votes, forum.users, ids)
 
@@ -90,7 +98,7 @@ def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> list[
 
 def aligned_subset_keys(forum: Forum, k=200, seed=42) -> dict[str, DataFrame]:
     """The key sets of a consistent subset: sampled questions, their comments, votes and members."""
-    ids = sampled_question_ids(forum.posts, k, seed).select("Id")
+    ids = _sample_ids(forum.posts, k, seed)
     cm = restrict(forum.comments, ids, "PostId")
     vt = restrict(forum.votes, ids, "PostId")
     owners = keys(questions(forum.posts).join(ids, "Id", "left_semi"), "OwnerUserId", "Id")
@@ -136,7 +144,7 @@ def write_aligned_subset(forum: Forum, path: str, k=200, seed=42) -> dict[str, s
 
 def stage_counts(forum: Forum, k=200, seed=42) -> DataFrame:
     """Rows seen and kept per stage of the sampled report, and the report's size."""
-    ids = sampled_question_ids(forum.posts, k, seed).select("Id")
+    ids = _sample_ids(forum.posts, k, seed)
     sid = ids.withColumn("_s", F.lit(True))
     q = questions(forum.posts).join(sid, "Id", "left")
     posts = q.agg(F.count(F.lit(1)).alias("Seen"), F.count("_s").alias("Kept"))
@@ -149,7 +157,7 @@ def stage_counts(forum: Forum, k=200, seed=42) -> DataFrame:
     wanted = owners.union(authors).distinct().withColumn("_s", F.lit(True))
     u = forum.users.select("Id").join(wanted, "Id", "left")
     users = u.agg(F.count(F.lit(1)).alias("Seen"), F.count("_s").alias("Kept"))
-    n = question_report(forum, k, seed).agg(F.count(F.lit(1)).alias("Seen")).withColumn("Kept", F.col("Seen"))
+    n = _report(questions(forum.posts).join(ids, "Id", "left_semi"), forum.comments, forum.votes, forum.users, ids).agg(F.count(F.lit(1)).alias("Seen")).withColumn("Kept", F.col("Seen"))
     parts = [(name, df) for name, df in [("posts", posts), ("comments", comments), ("votes", votes), ("users", users), ("report", n)]]
     out = None
     for name, df in parts:
@@ -173,14 +181,14 @@ def report_by_tag(forum: Forum, tag: str | None = None, k=50, seed=42) -> DataFr
         chosen = tagged.join(top_tag(forum.posts), "Tag", "left_semi")
     else:
         chosen = tagged.where(F.col("Tag") == F.lit(tag.lower()))
-    ids = ranked_sample(chosen.select("Id"), k, seed).select("Id")
+    ids = materialize(ranked_sample(chosen.select("Id"), k, seed).select("Id"))
     rep = _report(q.join(ids, "Id", "left_semi"), forum.comments, forum.votes, forum.users, ids)
     return rep.select("Id", "Title", "Tags", "CommentCount_Comment", "VoteCount", "Reputation")
 
 
 def user_aligned_subset_keys(forum: Forum, k=50, seed=7) -> dict[str, DataFrame]:
     """Sampled members and the posts they own, the comments they wrote and the votes on those posts."""
-    members = ranked_sample(forum.users.select("Id"), k, seed).select("Id")
+    members = materialize(ranked_sample(forum.users.select("Id"), k, seed).select("Id"))
     posts = keys(restrict(forum.posts, members, "OwnerUserId"), "Id")
     comments = keys(restrict(forum.comments, members, "UserId"), "Id")
     votes = keys(restrict(forum.votes, posts, "PostId"), "Id")

@@ -91,3 +91,14 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "dumpling"), "zip", os.path.dirname(package_dir), "dumpling")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used for small intermediate results (a sample's key set) that several
+    branches of a plan read: each branch then scans the stored rows instead of
+    recomputing the sample, and the stored copy survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
