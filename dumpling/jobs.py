@@ -19,6 +19,7 @@ from dumpling.plans import estimates as E
 from dumpling.plans import export as X
 from dumpling.plans import members as M
 from dumpling.plans import report as R
+from dumpling.operators.relations import attach_comments, attach_vote_counts, count_children, keys, lookup, nest_comments, restrict
 from dumpling.session import scratch_path
 from dumpling.sources import dumps as D
 from dumpling.sources.tables import Forum, read_table
@@ -327,3 +328,137 @@ def dump_ingest_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_ingest_users(spark: SparkSession, folder: str) -> DataFrame:
     return D.ingest_dump(_lines(spark, folder), "users").table
+
+
+# Building blocks of the report, each as its own job over the sampled questions ---------
+
+def _sampled(spark: SparkSession, folder: str):
+    f = _forum(spark, folder)
+    ids = R._sample_ids(f.posts, 200, 42)
+    return f, ids
+
+
+def filter_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Question rows only (PostTypeId 1), every column."""
+    return R.questions(_t(spark, folder, "forum_posts"))
+
+
+def filter_key_present(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump rows of the Comments and Votes files that carry a PostId, and Users rows that carry an Id."""
+    lines = _lines(spark, folder)
+    rows = D.xml_row_scan(lines)
+    key = F.when(F.col("File").endswith("/Users.xml"), F.col("Attributes")["Id"]).otherwise(F.col("Attributes")["PostId"])
+    kept = rows.where(F.col("File").endswith("/Comments.xml") | F.col("File").endswith("/Votes.xml") | F.col("File").endswith("/Users.xml"))
+    return kept.where(key.isNotNull()).select("File", "Pos", key.alias("KeyText"))
+
+
+def semi_join_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments on the sampled questions (comments on their answers excluded)."""
+    f, ids = _sampled(spark, folder)
+    return restrict(f.comments, ids, "PostId")
+
+
+def semi_join_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes on the sampled questions."""
+    f, ids = _sampled(spark, folder)
+    return restrict(f.votes, ids, "PostId")
+
+
+def semi_join_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Member rows of owners of sampled questions and of authors of their comments."""
+    f, ids = _sampled(spark, folder)
+    owners = keys(R.questions(f.posts).join(ids, "Id", "left_semi"), "OwnerUserId", "Id")
+    authors = keys(restrict(f.comments, ids, "PostId"), "UserId", "Id")
+    return restrict(f.users, owners.union(authors).distinct(), "Id")
+
+
+def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null sampled post ids, owner ids and commenter ids, as (KeyKind, Id)."""
+    f, ids = _sampled(spark, folder)
+    owners = keys(R.questions(f.posts).join(ids, "Id", "left_semi"), "OwnerUserId", "Id")
+    authors = keys(restrict(f.comments, ids, "PostId"), "UserId", "Id")
+    parts = [ids.select(F.lit("post").alias("KeyKind"), "Id"), owners.select(F.lit("owner").alias("KeyKind"), "Id"),
+             authors.select(F.lit("commenter").alias("KeyKind"), "Id")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def union_user_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct union of owner and commenter ids of the sampled questions."""
+    f, ids = _sampled(spark, folder)
+    owners = keys(R.questions(f.posts).join(ids, "Id", "left_semi"), "OwnerUserId", "Id")
+    authors = keys(restrict(f.comments, ids, "PostId"), "UserId", "Id")
+    return owners.union(authors).distinct()
+
+
+def collect_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's comments as one ordered array, keyed by PostId (posts missing from the table included)."""
+    return nest_comments(_t(spark, folder, "forum_comments"))
+
+
+def nest_join_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled questions with their ordered comment arrays attached, [] when none."""
+    f, ids = _sampled(spark, folder)
+    sampled = R.questions(f.posts).join(ids, "Id", "left_semi").select("Id", "Title")
+    return attach_comments(sampled, restrict(f.comments, ids, "PostId"))
+
+
+def count_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote rows per sampled question, every type counting one."""
+    f, ids = _sampled(spark, folder)
+    return count_children(restrict(f.votes, ids, "PostId").select("PostId"), "PostId", "VoteCount")
+
+
+def left_join_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled question rows with their vote count, 0 when none."""
+    f, ids = _sampled(spark, folder)
+    sampled = R.questions(f.posts).join(ids, "Id", "left_semi").select("Id", "Title")
+    return attach_vote_counts(sampled, restrict(f.votes, ids, "PostId"))
+
+
+def left_join_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled question rows with each matching owner row; a shared name gets the suffix _User."""
+    f, ids = _sampled(spark, folder)
+    sampled = R.questions(f.posts).join(ids, "Id", "left_semi").select("Id", "OwnerUserId", "CreationDate")
+    owners = f.users.select("Id", "Reputation", "CreationDate")
+    return lookup(sampled, owners, "OwnerUserId", "Id")
+
+
+def project_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 report columns in order, for every question (the full report's projection)."""
+    return R.full_question_report(_forum(spark, folder)).select(*R.REPORT_COLUMNS)
+
+
+def array_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments found per post, as the length of its nested comment list."""
+    lists = A.post_comment_lists(_t(spark, folder, "forum_posts"), _t(spark, folder, "forum_comments"))
+    return lists.select("Id", "CommentCount_Comment")
+
+
+def nested_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The sampled report's comment lists rendered as JSON text cells."""
+    from dumpling.functions.text import comments_to_json
+
+    rep = R.question_report(_forum(spark, folder), k=200, seed=42)
+    return rep.select("Id", comments_to_json("Comments").alias("CommentsJson")).distinct()
+
+
+def strip_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Child-element text of export records, outer white space stripped ('' for an empty child)."""
+    lines = _lines(spark, folder)
+    recs = D.xml_child_flatten(lines)
+    return recs.select("File", "Pos", "Title")
+
+
+def fill_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview cells of the first five rows of each dump file, '' where a record lacks a column."""
+    return D.xml_preview(_lines(spark, folder), n=5, tag="row").where(F.col("Value") == "")
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Post ids that occur on more than one row of the full question report."""
+    return R.duplicate_report_ids(R.full_question_report(_forum(spark, folder)))
+
+
+def first_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 post rows in dump order."""
+    return A.first_n_posts(_t(spark, folder, "forum_posts"), n=100)
