@@ -1,0 +1,116 @@
+"""A member table that takes profile changes in batches and survives stops.
+
+The table lives under one folder as versions. Each version holds every
+member ever seen (deleted ones as tombstones, so a late, older change cannot
+bring a member back), the last applied change per member and whether any
+delete is in its history, plus the ids of all applied changes. A batch:
+
+1. drops change ids already applied (and repeats within the batch);
+2. reduces the new changes to one row per member (its newest change, and
+   whether it holds a delete), an aggregate that runs map-side;
+3. full-outer-joins that to the current version and keeps, per member, the
+   newer of the stored and the new last change;
+4. writes a new version under a unique folder and commits it by writing a
+   marker file last.
+
+A stop before the marker leaves the previous version current; running the
+batch again applies each change once. The result equals applying all
+changes in (ChangedAt, ChangeId) order.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dumpling.plans.members import PROFILE_FIELDS, users_latest
+
+MARKER = "_COMMITTED"
+OUTPUT = ("Id", "Reputation", "DisplayName", "Location", "LastAccessDate", "CreationDate", "AccountId")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+class MemberTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[tuple[int, str]]:
+        fs, root, jvm = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
+                out.append((int(name[2:].split("-")[0]), st.getPath().toString()))
+        return sorted(out)
+
+    def _commit(self, number: int, members: DataFrame, applied: DataFrame) -> str:
+        target = f"{self.path}/v={number:08d}-{uuid.uuid4().hex[:8]}"
+        members.write.parquet(f"{target}/members")
+        applied.write.parquet(f"{target}/applied")
+        fs, _, jvm = _fs(self.spark, target)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{MARKER}")).close()
+        return target
+
+    def current_version(self) -> tuple[int, str] | None:
+        versions = self._versions()
+        return versions[-1] if versions else None
+
+    def initialize(self, users: DataFrame) -> None:
+        """Version 0: one row per member (latest version), no changes applied yet."""
+        if self.current_version() is not None:
+            return
+        base = users_latest(users).withColumns({
+            "_last": F.lit(None).cast("struct<ChangedAt:timestamp,ChangeId:bigint>"),
+            "_del": F.lit(0),
+            "_present": F.lit(True),
+        })
+        applied = self.spark.createDataFrame([], "ChangeId bigint")
+        self._commit(0, base, applied)
+
+    def apply(self, changes: DataFrame) -> int:
+        """Apply one batch of changes; returns the new version number."""
+        number, where = self.current_version()
+        state = self.spark.read.parquet(f"{where}/members")
+        applied = self.spark.read.parquet(f"{where}/applied")
+        new = changes.dropDuplicates(["ChangeId"]).join(applied, "ChangeId", "left_anti")
+        order = F.struct(F.col("ChangedAt"), F.col("ChangeId"), F.struct("Action", *PROFILE_FIELDS).alias("v"))
+        per = new.groupBy(F.col("UserId").alias("Id")).agg(
+            F.max(order).alias("_n"), F.max((F.col("Action") == "delete").cast("int")).alias("_ndel")
+        )
+        j = state.join(per, "Id", "full")
+        has_new = F.col("_n").isNotNull()
+        new_key = F.struct(F.col("_n.ChangedAt").alias("ChangedAt"), F.col("_n.ChangeId").alias("ChangeId"))
+        newer = has_new & (F.col("_last").isNull() | (new_key > F.col("_last")))
+        deleted_ever = F.greatest(F.coalesce("_del", F.lit(0)), F.coalesce("_ndel", F.lit(0)))
+        cols = [F.col("Id")]
+        for c in state.columns:
+            if c in ("Id", "_last", "_del", "_present"):
+                continue
+            if c in PROFILE_FIELDS:
+                cols.append(F.when(newer, F.col(f"_n.v.{c}")).otherwise(F.col(c)).alias(c))
+            else:
+                cols.append(F.when(deleted_ever == 1, F.lit(None).cast(state.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+        cols += [
+            F.when(newer, new_key).otherwise(F.col("_last")).alias("_last"),
+            deleted_ever.alias("_del"),
+            F.when(newer, F.col("_n.v.Action") != "delete").otherwise(F.col("_present")).alias("_present"),
+        ]
+        merged = j.select(*cols)
+        self._commit(number + 1, merged, applied.unionByName(new.select("ChangeId")))
+        return number + 1
+
+    def current(self) -> DataFrame:
+        """Members present in the latest committed version."""
+        _, where = self.current_version()
+        members = self.spark.read.parquet(f"{where}/members")
+        return members.where(F.col("_present")).select(*OUTPUT)

@@ -1,0 +1,25 @@
+"""The batch member table equals the one-shot merge, however the changes are split or repeated."""
+
+import pyarrow.parquet as pq
+
+from dumpling.plans.member_table import MemberTable
+from dumpling.plans.members import profile_merge
+from tests.helpers import rows_of
+
+
+def test_batches_restarts_and_repeats_give_the_one_shot_result(spark, data_dir, tmp_folder):
+    folder = f"{data_dir}/sf0.01"
+    users = spark.read.parquet(f"{folder}/forum_users.parquet")
+    changes = spark.read.parquet(f"{folder}/profile_changes.parquet")
+    want = rows_of(profile_merge(users, changes))
+    table = MemberTable(spark, f"{tmp_folder}/members")
+    table.initialize(users)
+    table.initialize(users)
+    # Out-of-order batches: later changes first, then earlier ones, then a repeat of a batch.
+    late = changes.where("ChangeId % 3 = 0")
+    early = changes.where("ChangeId % 3 <> 0")
+    table.apply(late)
+    table.apply(early)
+    table.apply(late)
+    assert rows_of(table.current()) == want
+    assert table.current_version()[0] == 3
