@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dumpling.functions.columns import utc_date
+from dumpling.functions.columns import MICROS_PER_DAY, utc_date
 
 THREE_DAYS_MICROS = 259_200 * 1_000_000
 
@@ -83,34 +83,66 @@ def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkp
     """Votes per UTC day, counting a vote only if it arrived within three days of its day.
 
     The watermark on CreationDate trails the newest vote day by three days, so
-    a day's state is dropped once no vote for it can still count; late votes
-    go to a side table with their batch, and each micro-batch writes both.
+    deduplication state is dropped once no vote for a day can still count.
+    Each micro-batch writes, under its batch id: the late votes it dropped
+    (side table), its per-day partial counts, its newest ArrivedAt, and the
+    rows of days that became final in it: a day is final once the feed has
+    passed the day's start plus three days, since votes arrive in ArrivedAt
+    order. ``final_daily_votes`` reads the appended final rows.
     """
     v = votes.select("Id", "PostId", "VoteTypeId", "CreationDate", "ArrivedAt").withWatermark("CreationDate", "3 days")
     v = v.dropDuplicates(["Id", "CreationDate"])
     on_time = F.unix_micros("ArrivedAt") < F.unix_micros("CreationDate") + F.lit(THREE_DAYS_MICROS)
     tagged = v.withColumn("_on_time", on_time)
-    days = VersionedTable(table_path, ["Day"])
+    root = table_path.rstrip("/")
     late_table = late_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
-        late = batch.where(~F.col("_on_time")).drop("_on_time")
-        late.write.mode("overwrite").parquet(f"{late_table}/batch={batch_id:012d}")
+        tag = f"batch={batch_id:012d}"
+        batch.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(f"{late_table}/{tag}")
         counted = batch.where(F.col("_on_time"))
         per_day = counted.groupBy(utc_date("CreationDate").alias("Day")).agg(
             F.count(F.lit(1)).alias("Votes"),
             F.count_if(F.col("VoteTypeId") == 2).alias("UpVotes"),
             F.count_if(F.col("VoteTypeId") == 3).alias("DownVotes"),
         )
-        per_day.write.mode("overwrite").parquet(f"{days.path}/batch={batch_id:012d}")
+        per_day.write.mode("overwrite").parquet(f"{root}/{tag}")
+        batch.agg(F.max("ArrivedAt").alias("Seen")).write.mode("overwrite").parquet(f"{root}/_progress/{tag}")
         batch.unpersist()
+        seen = spark.read.option("basePath", f"{root}/_progress").parquet(f"{root}/_progress/batch=*")
+        seen = seen.where(F.col("batch") <= batch_id).agg(F.max("Seen").alias("Seen")).first()["Seen"]
+        totals = _batch_rows(spark, root).where(F.col("batch") <= batch_id).groupBy("Day").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("Votes", "UpVotes", "DownVotes")]
+        )
+        if seen is None:
+            return
+        # A day is final once the feed has passed its UTC start plus three days.
+        ends = F.unix_date("Day").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(THREE_DAYS_MICROS)
+        final = totals.where(F.unix_micros(F.lit(seen).cast("timestamp")) >= ends)
+        try:
+            earlier = spark.read.option("basePath", f"{root}/_final").parquet(f"{root}/_final/batch=*")
+            final = final.join(earlier.where(F.col("batch") < batch_id).select("Day"), "Day", "left_anti")
+        except Exception:
+            pass
+        final.write.mode("overwrite").parquet(f"{root}/_final/{tag}")
 
     writer = tagged.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _batch_rows(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("basePath", root).parquet(f"{root}/batch=*")
+
+
+def final_daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Day rows appended once final; each day appears once."""
+    root = table_path.rstrip("/")
+    return spark.read.option("basePath", f"{root}/_final").parquet(f"{root}/_final/batch=*").drop("batch")
+
+
 def daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
     """Sum of the per-batch day counts: every batch holds only votes first seen in it."""
     try:
