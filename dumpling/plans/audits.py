@@ -74,13 +74,20 @@ def owner_audit(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table, ids on more than one row with the number of distinct full rows among them."""
+    """Per table, ids on more than one row with the number of distinct full rows among them.
+
+    Repeated ids are found first with a per-id count (combined map-side); only
+    the rows of those ids, a small share of each table, are then compared in
+    full, so wide text columns are never shuffled for the whole table.
+    """
     out = None
     for name, df in tables.items():
         key = "ChangeId" if "ChangeId" in df.columns else "Id"
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+        rows = df.join(repeated.select(key), key, "left_semi")
         # Distinct full rows compare nulls as equal, as DISTINCT does.
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        per = versions.groupBy(key).agg(F.sum("_c").alias("Rows"), F.count(F.lit(1)).alias("Versions")).where(F.col("Rows") > 1)
+        versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        per = versions.groupBy(key).agg(F.sum("_c").alias("Rows"), F.count(F.lit(1)).alias("Versions"))
         part = per.select(F.lit(name).alias("TableName"), F.col(key).cast("long").alias("Id"), F.col("Rows").cast("long"), F.col("Versions").cast("long"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from dumpling.session import ensure_checkpoint_dir, ship_package
 
-DEFAULT_CHUNK_LINES = 20_000
+# Lines of post bodies can run to kilobytes; 4096 lines keep a chunk to a few megabytes.
+DEFAULT_CHUNK_LINES = 4096
 DEFAULT_LOOKAHEAD = 256
 
 # Markup tokens: comment, CDATA section, processing instruction or declaration,
@@ -96,10 +97,10 @@ def chunk_lines(lines: DataFrame, chunk: int, lookahead: int) -> DataFrame:
         raise ValueError("chunk must be positive and lookahead non-negative")
     base = lines.select(
         "File", "LineNo", "Line",
-        F.floor((F.col("LineNo") - 1) / F.lit(chunk)).cast("long").alias("Chunk"),
+        F.expr(f"(LineNo - 1) div {int(chunk)}").cast("long").alias("Chunk"),
         F.lit(False).alias("Ahead"),
     )
-    ahead = base.where((((F.col("LineNo") - 1) % F.lit(chunk)) < F.lit(lookahead)) & (F.col("Chunk") > 0)).select(
+    ahead = base.where((((F.col("LineNo") - 1) % F.lit(int(chunk))) < F.lit(int(lookahead))) & (F.col("Chunk") > 0)).select(
         "File", "LineNo", "Line", (F.col("Chunk") - 1).alias("Chunk"), F.lit(True).alias("Ahead")
     )
     return base.unionByName(ahead)
