@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dumpling.functions.columns import optional_long, strict_long
 from dumpling.session import positive_int
-from dumpling.sources.xmlchunks import DEFAULT_CHUNK_LINES, DEFAULT_LOOKAHEAD, Match, lex_chunks, parse_dump
+from dumpling.sources.xmlchunks import DEFAULT_CHUNK_LINES, DEFAULT_FOLD, DEFAULT_LOOKAHEAD, Match, lex_chunks, parse_dump
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ ROW_FILES = ("/Posts.xml", "/Comments.xml", "/Votes.xml", "/Users.xml")
 class ChunkSize:
     lines: int = DEFAULT_CHUNK_LINES
     lookahead: int = DEFAULT_LOOKAHEAD
+    fold: int = DEFAULT_FOLD
 
 
 def files_ending(lines: DataFrame, *suffixes: str) -> DataFrame:
@@ -66,7 +67,7 @@ def fields(attrs_col="Attrs", children_col="Children") -> F.Column:
 
 
 def _parse(lines: DataFrame, match: Match, size: ChunkSize):
-    return parse_dump(lines, match, size.lines, size.lookahead)
+    return parse_dump(lines, match, size.lines, size.lookahead, fold=size.fold)
 
 
 def xml_row_scan(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:

@@ -10,10 +10,12 @@ no step handles a whole file. The work runs in three Spark stages:
    tags per name, and how far its last token runs into the next chunk. Each
    chunk also receives the first ``lookahead`` lines of the next chunk, so a
    token or a record crossing the boundary can be finished.
-2. **Combine** (one small group per file). Chunk summaries, a few tags each,
-   are folded in order into the open-element stack at each chunk start and the
-   running tag counts. This is the only per-file step and its input is
-   O(chunks x depth), not the file.
+2. **Combine**. Chunk summaries, a few tags each, are folded in order into
+   the open-element stack at each chunk start and the running tag counts. The
+   fold is associative, so it runs in two levels: groups of ``fold`` chunks
+   are composed first, then each file folds its group summaries, and the
+   groups expand back to per-chunk contexts. No group holds more than
+   ``fold`` chunk summaries or ``chunks / fold`` group summaries.
 3. **Parse** (one task per chunk). Python's standard ``expat`` parser is primed
    with the chunk's open start tags (so namespace declarations and nesting are
    in scope) and fed the chunk. It checks XML 1.0 well-formedness, decodes
@@ -39,6 +41,8 @@ from dumpling.session import ensure_checkpoint_dir, ship_package
 # Lines of post bodies can run to kilobytes; 4096 lines keep a chunk to a few megabytes.
 DEFAULT_CHUNK_LINES = 4096
 DEFAULT_LOOKAHEAD = 256
+# Chunk summaries are folded per file in groups of this many chunks, then across the groups.
+DEFAULT_FOLD = 1024
 
 # Markup tokens: comment, CDATA section, processing instruction or declaration,
 # document type, end tag, start or empty-element tag. Attribute values may not
@@ -161,16 +165,77 @@ def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _plan(pdf: pd.DataFrame) -> pd.DataFrame:
+SUPER_SCHEMA = (
+    "File string, Super long, Closes array<string>, Opens array<string>, Counts map<string,bigint>, "
+    "LastOverhang int, LastChunk long, LastLine long"
+)
+START_SCHEMA = (
+    "File string, Super long, Stack array<string>, Before map<string,bigint>, Seen boolean, PrevOverhang int, "
+    "FileLastChunk long, FileLastLine long"
+)
+
+
+def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold the chunk summaries of one super-chunk into one: net closes, net opens, summed counts."""
     pdf = pdf.sort_values("Chunk")
+    closes: list[str] = []
+    stack: list[str] = []
+    counts: dict[str, int] = {}
+    for rec in pdf.itertuples(index=False):
+        for name in list(rec.Closes):
+            if stack:
+                stack.pop()
+            else:
+                closes.append(name)
+        stack.extend(list(rec.Opens))
+        for k, v in dict(rec.Counts).items():
+            counts[k] = counts.get(k, 0) + int(v)
+    last = pdf.iloc[-1]
+    return pd.DataFrame({
+        "File": [last["File"]], "Super": [int(last["Super"])], "Closes": [closes], "Opens": [stack], "Counts": [counts],
+        "LastOverhang": [int(last["Overhang"])], "LastChunk": [int(last["Chunk"])], "LastLine": [int(last["LastLine"])],
+    })
+
+
+def _starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per file: the open-element stack, tag counts and overhang at the start of every super-chunk."""
+    pdf = pdf.sort_values("Super")
     stack: list[str] = []
     before: dict[str, int] = {}
-    seen_element = False
+    seen = False
     prev_overhang = 0
     rows = []
-    last_chunk = int(pdf["Chunk"].iloc[-1])
-    file_last = int(pdf["LastLine"].iloc[-1])
+    file_last_chunk = int(pdf["LastChunk"].iloc[-1])
+    file_last_line = int(pdf["LastLine"].iloc[-1])
     for rec in pdf.itertuples(index=False):
+        rows.append({
+            "File": rec.File, "Super": int(rec.Super), "Stack": list(stack), "Before": dict(before), "Seen": seen,
+            "PrevOverhang": prev_overhang, "FileLastChunk": file_last_chunk, "FileLastLine": file_last_line,
+        })
+        for _ in list(rec.Closes):
+            if stack:
+                stack.pop()
+        stack.extend(list(rec.Opens))
+        for k, v in dict(rec.Counts).items():
+            before[k] = before.get(k, 0) + int(v)
+            seen = True
+        prev_overhang = int(rec.LastOverhang)
+    return pd.DataFrame(rows)
+
+
+def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+    """Per chunk of one super-chunk: the stack to prime the parser with, and its context."""
+    if chunks.empty or start.empty:
+        return _frame({c: [] for c in ["File", "Chunk", "Skip", "Prime", "AfterRoot", "IsLast", "FileLastLine", "Overhang", "Before"]})
+    st = start.iloc[0]
+    stack: list[str] = list(st["Stack"])
+    before: dict[str, int] = dict(st["Before"])
+    seen_element = bool(st["Seen"])
+    prev_overhang = int(st["PrevOverhang"])
+    last_chunk = int(st["FileLastChunk"])
+    file_last = int(st["FileLastLine"])
+    rows = []
+    for rec in chunks.sort_values("Chunk").itertuples(index=False):
         if rec.Chunk > 0 and 0 <= rec.FirstToken < prev_overhang:
             raise ValueError(
                 f"{rec.File}: markup holding '<' crosses the chunk boundary before line {rec.FirstLine}; "
@@ -189,7 +254,7 @@ def _plan(pdf: pd.DataFrame) -> pd.DataFrame:
                 "Before": dict(before),
             }
         )
-        for name in list(rec.Closes):
+        for _ in list(rec.Closes):
             if stack:
                 stack.pop()
         stack.extend(list(rec.Opens))
@@ -200,6 +265,14 @@ def _plan(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows)
 
 
+def plan_chunks(summaries: DataFrame, fold: int = DEFAULT_FOLD) -> DataFrame:
+    """Each chunk's parser context, folded in two levels so no group holds a whole file's chunks."""
+    keyed = summaries.withColumn("Super", F.expr(f"Chunk div {int(fold)}"))
+    supers = keyed.groupBy("File", "Super").applyInPandas(_compose, SUPER_SCHEMA)
+    starts = supers.groupBy("File").applyInPandas(_starts, START_SCHEMA)
+    return keyed.groupBy("File", "Super").cogroup(starts.groupBy("File", "Super")).applyInPandas(_plan, PLAN_SCHEMA)
+
+
 class _Collector:
     """Expat callbacks that collect matched records with attributes and direct-child text."""
 
@@ -384,12 +457,13 @@ def parse_dump(
     chunk: int = DEFAULT_CHUNK_LINES,
     lookahead: int = DEFAULT_LOOKAHEAD,
     checkpoint: bool = True,
+    fold: int = DEFAULT_FOLD,
 ) -> ParsedDump:
     """Parse dump files given as lines: matched records and the first error of each file."""
     ship_package(lines.sparkSession)
     keyed = chunk_lines(lines.select("File", "LineNo", "Line"), chunk, lookahead)
     summaries = keyed.groupBy("File", "Chunk").applyInPandas(_lex, LEX_SCHEMA)
-    plan = summaries.groupBy("File").applyInPandas(_plan, PLAN_SCHEMA)
+    plan = plan_chunks(summaries, fold)
     parsed = keyed.groupBy("File", "Chunk").cogroup(plan.groupBy("File", "Chunk")).applyInPandas(_parse_chunk(match), PARSE_SCHEMA)
     if checkpoint:
         ensure_checkpoint_dir(parsed.sparkSession)

@@ -32,7 +32,7 @@ def whole_file(text: str, tag: str = "row"):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-@pytest.mark.parametrize("size", [D.ChunkSize(20_000, 256), D.ChunkSize(7, 3), D.ChunkSize(2, 1)])
+@pytest.mark.parametrize("size", [D.ChunkSize(20_000, 256), D.ChunkSize(7, 3, 2), D.ChunkSize(2, 1, 3)])
 def test_row_scan_and_errors_match_whole_file_parse(spark, data_dir, scale, size):
     path = f"{data_dir}/{scale}/dump_lines.parquet"
     lines = spark.read.parquet(path)

@@ -38,10 +38,10 @@ def documents(draw):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
-@given(text=documents(), chunk=st.integers(1, 6), lookahead=st.integers(1, 6))
-def test_chunked_parse_equals_whole_file(spark, text, chunk, lookahead):
+@given(text=documents(), chunk=st.integers(1, 6), lookahead=st.integers(1, 6), fold=st.integers(1, 4))
+def test_chunked_parse_equals_whole_file(spark, text, chunk, lookahead, fold):
     lines = lines_df(spark, {"f.xml": text})
-    size = D.ChunkSize(chunk, lookahead)
+    size = D.ChunkSize(chunk, lookahead, fold)
     recs, bad = whole_file(text)
     try:
         got_bad = [r["FirstBadLine"] for r in D.xml_malformed_check(lines, size).collect()]
