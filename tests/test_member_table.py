@@ -1,6 +1,5 @@
 """The batch member table equals the one-shot merge, however the changes are split or repeated."""
 
-import pyarrow.parquet as pq
 
 from dumpling.plans.member_table import MemberTable
 from dumpling.plans.members import profile_merge

@@ -5,7 +5,6 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from dumpling.operators.sampling import bernoulli_keys, ranked_sample
 

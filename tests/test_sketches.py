@@ -1,9 +1,7 @@
 """Approximate queries stay within their stated error against exact answers."""
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from dumpling.functions.columns import tag_set
 from dumpling.plans import estimates as E
 
 

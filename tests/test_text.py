@@ -1,11 +1,9 @@
 """HTML to text, code spans and JSON cells against plain-Python versions."""
 
-import html
 import json
 import re
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from dumpling.plans import analytics as A
 
