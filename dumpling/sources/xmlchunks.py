@@ -58,15 +58,15 @@ TOKEN = re.compile(
 )
 
 LEX_SCHEMA = (
-    "File string, Chunk long, FirstLine long, LastLine long, Overhang int, FirstToken int, "
+    "File string, Chunk long, FirstLine long, LastLine long, Overhang int, FirstToken int, Dangling boolean, "
     "Closes array<string>, Opens array<string>, Counts map<string,bigint>"
 )
 PLAN_SCHEMA = (
     "File string, Chunk long, Skip int, Prime array<string>, AfterRoot boolean, IsLast boolean, "
-    "FileLastLine long, Overhang int, Before map<string,bigint>"
+    "FileLastLine long, Overhang int, Dangling boolean, Before map<string,bigint>"
 )
 PARSE_SCHEMA = (
-    "File string, Kind string, Pos long, Line long, Col long, EndLine long, EndCol long, Name string, "
+    "File string, Chunk long, Kind string, Pos long, Line long, Col long, EndLine long, EndCol long, Name string, "
     "AttrK array<string>, AttrV array<string>, ChildK array<string>, ChildV array<string>"
 )
 
@@ -125,7 +125,7 @@ def _split(pdf: pd.DataFrame):
 def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
     own, ahead = _split(pdf)
     if own.empty:
-        return _frame({c: [] for c in ["File", "Chunk", "FirstLine", "LastLine", "Overhang", "FirstToken", "Closes", "Opens", "Counts"]})
+        return _frame({c: [] for c in ["File", "Chunk", "FirstLine", "LastLine", "Overhang", "FirstToken", "Dangling", "Closes", "Opens", "Counts"]})
     text = "\n".join(own["Line"].tolist())
     full = text + ("\n" + "\n".join(ahead["Line"].tolist()) if not ahead.empty else "")
     closes: list[str] = []
@@ -150,6 +150,8 @@ def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
             if not m.group("empty"):
                 opens.append((name, m.group(0)))
     overhang = max(0, last_end - len(text) - 1)
+    # A '<' after the last complete token is markup the lookahead does not close (or damage).
+    dangling = "<" in text[last_end:]
     return pd.DataFrame(
         {
             "File": [own["File"].iloc[0]],
@@ -158,6 +160,7 @@ def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
             "LastLine": [int(own["LineNo"].iloc[-1])],
             "Overhang": [overhang],
             "FirstToken": [first],
+            "Dangling": [dangling],
             "Closes": [closes],
             "Opens": [[t for _, t in opens]],
             "Counts": [counts],
@@ -226,7 +229,7 @@ def _starts(pdf: pd.DataFrame) -> pd.DataFrame:
 def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     """Per chunk of one super-chunk: the stack to prime the parser with, and its context."""
     if chunks.empty or start.empty:
-        return _frame({c: [] for c in ["File", "Chunk", "Skip", "Prime", "AfterRoot", "IsLast", "FileLastLine", "Overhang", "Before"]})
+        return _frame({c: [] for c in ["File", "Chunk", "Skip", "Prime", "AfterRoot", "IsLast", "FileLastLine", "Overhang", "Dangling", "Before"]})
     st = start.iloc[0]
     stack: list[str] = list(st["Stack"])
     before: dict[str, int] = dict(st["Before"])
@@ -251,6 +254,7 @@ def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
                 "IsLast": int(rec.Chunk) == last_chunk,
                 "FileLastLine": file_last,
                 "Overhang": int(rec.Overhang),
+                "Dangling": bool(rec.Dangling),
                 "Before": dict(before),
             }
         )
@@ -329,7 +333,7 @@ class _Collector:
 
 def _parse_chunk(match: Match):
     def run(lines: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
-        out = {c: [] for c in ["File", "Kind", "Pos", "Line", "Col", "EndLine", "EndCol", "Name", "AttrK", "AttrV", "ChildK", "ChildV"]}
+        out = {c: [] for c in ["File", "Chunk", "Kind", "Pos", "Line", "Col", "EndLine", "EndCol", "Name", "AttrK", "AttrV", "ChildK", "ChildV"]}
         if lines.empty or plan.empty:
             return _frame(out)
         ctx = plan.iloc[0]
@@ -366,15 +370,19 @@ def _parse_chunk(match: Match):
             error = (base_line + col.junk[0] - 1, col.junk[1])
         ahead_text = "\n".join(ahead_lines)
         overhang = int(ctx["Overhang"])
-        if error is None and overhang > 0 and ahead_lines:
+        is_last = bool(ctx["IsLast"])
+        err_kind = "err"
+        if error is None and not is_last:
+            # The file goes on with a line feed; finish a token that crosses into the next chunk.
             try:
                 parser.Parse("\n" + ahead_text[:overhang], False)
             except expat.ExpatError as e:
                 error = (base_line + e.lineno - 1, e.offset)
         too_long = False
+        unresolved = False
         if error is None:
-            col.owning = False
-            if bool(ctx["IsLast"]):
+            if is_last:
+                col.owning = False
                 try:
                     if after_root:
                         parser.Parse("</_dumpling_after_root>", False)
@@ -383,11 +391,25 @@ def _parse_chunk(match: Match):
                     error = (int(ctx["FileLastLine"]), 1 << 30)
                 if error is None and col.junk is not None:
                     error = (base_line + col.junk[0] - 1, col.junk[1])
+            elif bool(ctx["Dangling"]):
+                # Markup open at the chunk's end that the lexer could not close: the next chunks were
+                # planned without it, so this chunk reads on through the lookahead and its finding wins.
+                err_kind = "cut"
+                rest = ahead_text[overhang:].split("\n") if ahead_lines else []
+                try:
+                    for i, part in enumerate(rest):
+                        parser.Parse(part if i == 0 else "\n" + part, False)
+                except expat.ExpatError as e:
+                    error = (base_line + e.lineno - 1, e.offset)
+                if error is None and col.junk is not None:
+                    error = (base_line + col.junk[0] - 1, col.junk[1])
+                if error is None and ahead_lines and int(ahead["LineNo"].iloc[-1]) == int(ctx["FileLastLine"]):
+                    error = (int(ctx["FileLastLine"]), 1 << 30)  # the file ends inside the markup
+                unresolved = error is None
             else:
+                col.owning = False
                 # Finish records that started here and close in the next chunk's first lines.
                 rest = ahead_text[overhang:].split("\n") if ahead_lines else []
-                if overhang == 0 and rest:
-                    rest[0] = "\n" + rest[0]
                 fed = 0
                 try:
                     while any(r["owned"] for r in col.open) and fed < len(rest):
@@ -397,14 +419,16 @@ def _parse_chunk(match: Match):
                     pass  # errors past this chunk's own text belong to the next chunk
                 too_long = any(r["owned"] for r in col.open) and fed >= len(rest)
         file = ctx["File"]
-        if too_long:
-            out["File"].append(file); out["Kind"].append("long"); out["Pos"].append(None)
+        chunk = int(ctx["Chunk"])
+        if too_long or unresolved:
+            out["File"].append(file); out["Chunk"].append(chunk); out["Kind"].append("long" if too_long else "dangling")
+            out["Pos"].append(None)
             out["Line"].append(first_line); out["Col"].append(0); out["EndLine"].append(None)
             out["EndCol"].append(None); out["Name"].append(None)
             for c in ("AttrK", "AttrV", "ChildK", "ChildV"):
                 out[c].append(None)
         if error is not None:
-            out["File"].append(file); out["Kind"].append("err"); out["Pos"].append(None)
+            out["File"].append(file); out["Chunk"].append(chunk); out["Kind"].append(err_kind); out["Pos"].append(None)
             out["Line"].append(int(error[0])); out["Col"].append(int(error[1])); out["EndLine"].append(None)
             out["EndCol"].append(None); out["Name"].append(None)
             for c in ("AttrK", "AttrV", "ChildK", "ChildV"):
@@ -412,7 +436,7 @@ def _parse_chunk(match: Match):
         for rec in col.done:
             if not rec["owned"]:
                 continue
-            out["File"].append(file); out["Kind"].append("rec"); out["Pos"].append(offset + rec["seq"])
+            out["File"].append(file); out["Chunk"].append(chunk); out["Kind"].append("rec"); out["Pos"].append(offset + rec["seq"])
             out["Line"].append(base_line + rec["line"] - 1); out["Col"].append(rec["col"])
             out["EndLine"].append(base_line + rec["end"][0] - 1); out["EndCol"].append(rec["end"][1])
             out["Name"].append(rec["name"])
@@ -468,21 +492,28 @@ def parse_dump(
     if checkpoint:
         ensure_checkpoint_dir(parsed.sparkSession)
         parsed = parsed.checkpoint(eager=True)
-    long_records = parsed.where(F.col("Kind") == "long").select("File").distinct()
-    bad = parsed.where(F.col("Kind") == "err").select("File").distinct()
-    unfinished = long_records.join(bad, "File", "left_anti").limit(1).collect()
+    # A chunk that read on past markup it could not close ("cut" or "dangling") decides for the rest of its
+    # file: chunks after it were planned without that markup, so their rows are dropped.
+    cut = parsed.where(F.col("Kind").isin("cut", "dangling")).groupBy("File").agg(F.min("Chunk").alias("CutChunk"))
+    trusted = parsed.join(cut, "File", "left").where(F.col("CutChunk").isNull() | (F.col("Chunk") <= F.col("CutChunk")))
+    failing = trusted.where(F.col("Kind").isin("err", "cut"))
+    unfinished = (
+        trusted.where(F.col("Kind").isin("long", "dangling"))
+        .select("File").distinct()
+        .join(failing.select("File").distinct(), "File", "left_anti")
+        .limit(1).collect()
+    )
     if unfinished:
         raise ValueError(
-            f"{unfinished[0]['File']}: a record runs past the {lookahead}-line lookahead of its chunk; "
+            f"{unfinished[0]['File']}: a record or tag runs past the {lookahead}-line lookahead of its chunk; "
             "use a larger lookahead"
         )
-    recs = parsed.where(F.col("Kind") == "rec").select(
+    recs = trusted.where(F.col("Kind") == "rec").select(
         "File", "Pos", "Line", "Col", "EndLine", "EndCol", "Name",
         _pairs("AttrK", "AttrV").alias("Attrs"), _pairs("ChildK", "ChildV").alias("Children"),
     )
     errs = (
-        parsed.where(F.col("Kind") == "err")
-        .groupBy("File")
+        failing.groupBy("File")
         .agg(F.min(F.struct("Line", "Col")).alias("e"))
         .select("File", F.col("e.Line").alias("FirstBadLine"), F.col("e.Line").alias("Line"), F.col("e.Col").alias("Col"))
     )

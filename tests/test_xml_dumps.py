@@ -76,6 +76,42 @@ def test_first_bad_line(spark, text, line):
         assert [(r["File"], r["FirstBadLine"]) for r in got] == [("f.xml", line)]
 
 
+# Made-up damaged texts: a tag spanning lines whose damage sits past the chunk that opens it.
+SPANNING_DAMAGE = [
+    ('<?xml version="1.0"?>\n<root>\n  <row />\n  <row />\n  <row\n    Id="&#xA;a"\n'
+     '    PostId="a"a" Text="&amp;"/>\n  <row Id="aaaaaa"/>\n  <row Id="a<"/>\n</root>', 7),
+    ('<?xml version="1.0"?>\n<root>\n  <row />\n  <row\n    />\n  <row\n    B="&#xA;\n'
+     '    " x:y="b"\'" Id="&amp;"/>\n</root>', 8),
+    ("<a>\n<row/>text &\n<row/>\n</a>", 2),  # bare ampersand at the end of a chunk's last line
+]
+
+
+@pytest.mark.parametrize("text,line", SPANNING_DAMAGE)
+def test_damage_inside_a_tag_that_crosses_chunks(spark, text, line):
+    assert whole_file(text)[1] == line
+    lines = lines_df(spark, {"f.xml": text})
+    # A chunk sees at most min(chunk, lookahead) lines past its end; these reach the damage.
+    for size in (D.ChunkSize(2, 2), D.ChunkSize(2, 3), D.ChunkSize(3, 3, 1), D.ChunkSize(100, 10)):
+        assert [r["FirstBadLine"] for r in D.xml_malformed_check(lines, size).collect()] == [line]
+        assert D.xml_row_scan(lines, size).count() == 0
+    # One line of lookahead cannot reach it: the answer is exact or the load is refused.
+    try:
+        got = [r["FirstBadLine"] for r in D.xml_malformed_check(lines, D.ChunkSize(1, 1)).collect()]
+    except Exception as e:
+        assert "lookahead" in str(e)
+    else:
+        assert got == [line]
+
+
+def test_tag_longer_than_the_lookahead_is_refused(spark):
+    text = "<a>\n<row\n x='1'\n y='2'\n z='3'/>\n<row/>\n</a>"
+    lines = lines_df(spark, {"f.xml": text})
+    with pytest.raises(Exception, match="lookahead"):
+        D.xml_row_scan(lines, D.ChunkSize(1, 1)).collect()
+    got = D.xml_row_scan(lines, D.ChunkSize(3, 3)).orderBy("Pos").collect()
+    assert [dict(r["Attributes"]) for r in got] == [{"x": "1", "y": "2", "z": "3"}, {}]
+
+
 def test_well_formed_files_give_no_error_rows(spark):
     text = "<?xml version='1.0'?>\n<!-- a <comment> -->\n<a>\n<row x='1'\n   y='2'/>\n<![CDATA[ <not a tag> ]]>\n</a>\n"
     for size in (D.ChunkSize(1, 2), D.ChunkSize(3, 2)):
