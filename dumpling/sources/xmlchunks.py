@@ -24,6 +24,12 @@ no step handles a whole file. The work runs in three Spark stages:
 The first chunk that reports an error sees a correct stack, because every
 chunk before it is well formed; so the smallest reported line is the file's
 first bad line. A file that ends early is reported at its last line.
+
+A chunk whose text ends inside markup the lexer cannot close within the
+lookahead (a damaged tag, or one longer than the lookahead) leaves the later
+chunks without a known context. The fold marks those later chunks as shadowed
+and they report nothing; the chunk itself parses on through its lookahead and
+reports the error it finds there, or a refusal asking for a larger lookahead.
 """
 
 from __future__ import annotations
@@ -63,7 +69,7 @@ LEX_SCHEMA = (
 )
 PLAN_SCHEMA = (
     "File string, Chunk long, Skip int, Prime array<string>, AfterRoot boolean, IsLast boolean, "
-    "FileLastLine long, Overhang int, Dangling boolean, Before map<string,bigint>"
+    "FileLastLine long, Overhang int, Dangling boolean, Shadow boolean, Before map<string,bigint>"
 )
 PARSE_SCHEMA = (
     "File string, Chunk long, Kind string, Pos long, Line long, Col long, EndLine long, EndCol long, Name string, "
@@ -170,11 +176,11 @@ def _lex(pdf: pd.DataFrame) -> pd.DataFrame:
 
 SUPER_SCHEMA = (
     "File string, Super long, Closes array<string>, Opens array<string>, Counts map<string,bigint>, "
-    "LastOverhang int, LastChunk long, LastLine long"
+    "LastOverhang int, LastChunk long, LastLine long, AnyDangling boolean"
 )
 START_SCHEMA = (
     "File string, Super long, Stack array<string>, Before map<string,bigint>, Seen boolean, PrevOverhang int, "
-    "FileLastChunk long, FileLastLine long"
+    "FileLastChunk long, FileLastLine long, Shadow boolean"
 )
 
 
@@ -197,6 +203,7 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({
         "File": [last["File"]], "Super": [int(last["Super"])], "Closes": [closes], "Opens": [stack], "Counts": [counts],
         "LastOverhang": [int(last["Overhang"])], "LastChunk": [int(last["Chunk"])], "LastLine": [int(last["LastLine"])],
+        "AnyDangling": [bool(pdf["Dangling"].any())],
     })
 
 
@@ -207,6 +214,7 @@ def _starts(pdf: pd.DataFrame) -> pd.DataFrame:
     before: dict[str, int] = {}
     seen = False
     prev_overhang = 0
+    shadow = False
     rows = []
     file_last_chunk = int(pdf["LastChunk"].iloc[-1])
     file_last_line = int(pdf["LastLine"].iloc[-1])
@@ -214,6 +222,7 @@ def _starts(pdf: pd.DataFrame) -> pd.DataFrame:
         rows.append({
             "File": rec.File, "Super": int(rec.Super), "Stack": list(stack), "Before": dict(before), "Seen": seen,
             "PrevOverhang": prev_overhang, "FileLastChunk": file_last_chunk, "FileLastLine": file_last_line,
+            "Shadow": shadow,
         })
         for _ in list(rec.Closes):
             if stack:
@@ -223,13 +232,14 @@ def _starts(pdf: pd.DataFrame) -> pd.DataFrame:
             before[k] = before.get(k, 0) + int(v)
             seen = True
         prev_overhang = int(rec.LastOverhang)
+        shadow = shadow or bool(rec.AnyDangling)
     return pd.DataFrame(rows)
 
 
 def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     """Per chunk of one super-chunk: the stack to prime the parser with, and its context."""
     if chunks.empty or start.empty:
-        return _frame({c: [] for c in ["File", "Chunk", "Skip", "Prime", "AfterRoot", "IsLast", "FileLastLine", "Overhang", "Dangling", "Before"]})
+        return _frame({c: [] for c in ["File", "Chunk", "Skip", "Prime", "AfterRoot", "IsLast", "FileLastLine", "Overhang", "Dangling", "Shadow", "Before"]})
     st = start.iloc[0]
     stack: list[str] = list(st["Stack"])
     before: dict[str, int] = dict(st["Before"])
@@ -237,6 +247,7 @@ def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     prev_overhang = int(st["PrevOverhang"])
     last_chunk = int(st["FileLastChunk"])
     file_last = int(st["FileLastLine"])
+    shadow = bool(st["Shadow"])
     rows = []
     for rec in chunks.sort_values("Chunk").itertuples(index=False):
         if rec.Chunk > 0 and 0 <= rec.FirstToken < prev_overhang:
@@ -255,9 +266,11 @@ def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
                 "FileLastLine": file_last,
                 "Overhang": int(rec.Overhang),
                 "Dangling": bool(rec.Dangling),
+                "Shadow": shadow,
                 "Before": dict(before),
             }
         )
+        shadow = shadow or bool(rec.Dangling)
         for _ in list(rec.Closes):
             if stack:
                 stack.pop()
@@ -338,7 +351,9 @@ def _parse_chunk(match: Match):
             return _frame(out)
         ctx = plan.iloc[0]
         own, ahead = _split(lines)
-        if own.empty:
+        if own.empty or bool(ctx["Shadow"]):
+            # After a chunk with markup the lexer could not close, the planned context is unknown;
+            # that chunk reports the file's outcome instead.
             return _frame(out)
         text = "\n".join(own["Line"].tolist())
         first_line = int(own["LineNo"].iloc[0])
@@ -492,13 +507,9 @@ def parse_dump(
     if checkpoint:
         ensure_checkpoint_dir(parsed.sparkSession)
         parsed = parsed.checkpoint(eager=True)
-    # A chunk that read on past markup it could not close ("cut" or "dangling") decides for the rest of its
-    # file: chunks after it were planned without that markup, so their rows are dropped.
-    cut = parsed.where(F.col("Kind").isin("cut", "dangling")).groupBy("File").agg(F.min("Chunk").alias("CutChunk"))
-    trusted = parsed.join(cut, "File", "left").where(F.col("CutChunk").isNull() | (F.col("Chunk") <= F.col("CutChunk")))
-    failing = trusted.where(F.col("Kind").isin("err", "cut"))
+    failing = parsed.where(F.col("Kind").isin("err", "cut"))
     unfinished = (
-        trusted.where(F.col("Kind").isin("long", "dangling"))
+        parsed.where(F.col("Kind").isin("long", "dangling"))
         .select("File").distinct()
         .join(failing.select("File").distinct(), "File", "left_anti")
         .limit(1).collect()
@@ -508,7 +519,7 @@ def parse_dump(
             f"{unfinished[0]['File']}: a record or tag runs past the {lookahead}-line lookahead of its chunk; "
             "use a larger lookahead"
         )
-    recs = trusted.where(F.col("Kind") == "rec").select(
+    recs = parsed.where(F.col("Kind") == "rec").select(
         "File", "Pos", "Line", "Col", "EndLine", "EndCol", "Name",
         _pairs("AttrK", "AttrV").alias("Attrs"), _pairs("ChildK", "ChildV").alias("Children"),
     )
