@@ -163,6 +163,11 @@ def tag_activity(spark: SparkSession, folder: str) -> DataFrame:
     return A.tag_activity(f.posts, f.comments, f.votes)
 
 
+def tag_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    f = _forum(spark, folder)
+    return A.tag_daily_activity(f.posts, f.votes)
+
+
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return A.tag_cooccurrence(_t(spark, folder, "forum_posts"))
 

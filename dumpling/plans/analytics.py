@@ -118,6 +118,34 @@ def tag_activity(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> Dat
     )
 
 
+def tag_daily_activity(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per tag and UTC day: questions asked, answers posted to them, and distinct votes on both.
+
+    Votes are counted per post and day before they meet the tag table, so a post holding a large
+    share of all votes costs one row per day and tag, not one per vote. The three measures are
+    unioned as partial rows and summed in one aggregation instead of outer-joining three tables.
+    """
+    qt = question_tags(posts, "CreationDate")
+    tags = qt.select("Id", "Tag")
+    answers = (
+        posts.where((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
+        .select("Id", "ParentId", "CreationDate")
+        .dropDuplicates(["Id"])
+    )
+    answer_tags = answers.join(tags.withColumnRenamed("Id", "ParentId"), "ParentId").select("Id", "CreationDate", "Tag")
+    post_tags = tags.unionByName(answer_tags.select("Id", "Tag")).distinct()
+    per_post_day = _distinct_votes(votes, "PostId", "CreationDate").groupBy(
+        F.col("PostId").alias("Id"), utc_date("CreationDate").alias("Day")
+    ).agg(F.count(F.lit(1)).alias("v"))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    asked = qt.select("Tag", utc_date("CreationDate").alias("Day"), one.alias("q"), zero.alias("a"), zero.alias("v"))
+    answered = answer_tags.select("Tag", utc_date("CreationDate").alias("Day"), zero.alias("q"), one.alias("a"), zero.alias("v"))
+    voted = per_post_day.join(post_tags, "Id").select("Tag", "Day", zero.alias("q"), zero.alias("a"), F.col("v").cast("long"))
+    return asked.unionByName(answered).unionByName(voted).groupBy("Tag", "Day").agg(
+        F.sum("q").alias("Questions"), F.sum("a").alias("Answers"), F.sum("v").alias("Votes")
+    )
+
+
 def tag_cooccurrence(posts: DataFrame) -> DataFrame:
     """Pairs of different tags on the same question; a question has at most a handful of tags."""
     q = _distinct_questions(posts, "Tags").select("Id", F.array_sort(tag_set("Tags")).alias("t"))
