@@ -250,7 +250,7 @@ def _plan(chunks: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
     shadow = bool(st["Shadow"])
     rows = []
     for rec in chunks.sort_values("Chunk").itertuples(index=False):
-        if rec.Chunk > 0 and 0 <= rec.FirstToken < prev_overhang:
+        if not shadow and rec.Chunk > 0 and 0 <= rec.FirstToken < prev_overhang:
             raise ValueError(
                 f"{rec.File}: markup holding '<' crosses the chunk boundary before line {rec.FirstLine}; "
                 "use a larger chunk size"
