@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dumpling.llm.components import connected_components
@@ -188,19 +188,23 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in complete_groups(batches, "a"):
-        for batch in slices(table.to_batches(), "text_a"):
-            a, of_a = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_a"))), SHINGLE_WORDS)
-            b, of_b = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_b"))), SHINGLE_WORDS)
-            near = [aligned_similarity(a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]) > 0 for i in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    for batch in slices(batches, "text_a"):
+        a, of_a = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_a"))), SHINGLE_WORDS)
+        b, of_b = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_b"))), SHINGLE_WORDS)
+        near = [aligned_similarity(a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]) > 0 for i in range(batch.num_rows)]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def _digest() -> Column:
+    """Names a text; null texts are told apart by ``doc_id``."""
+    return F.coalesce(F.md5("text"), F.concat(F.lit("null:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """Give every document the smallest ``doc_id`` among its exact and near copies.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: doc_id, digest (of the text) and class_id. Two texts are near copies
+    input row: doc_id, digest (of the text), component (a number for the class) and class_id. Two texts are near copies
     when at least 0.8 of all their five-word shingles align in order; classes are
     the connected groups. Texts shorter than five words have one shingle. Equal
     texts are always one class, empty texts too; a null text is a class with the
@@ -208,7 +212,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     doc_id counts as larger than every other.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.coalesce(F.md5("text"), F.concat(F.lit("null:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))).alias("digest"))
+    docs = docs.select("doc_id", "text", _digest().alias("digest"))
     sketched = stored(docs.mapInArrow(_sketch, "doc_id long, digest string, sketches array<long>, minima binary"), "sketches")
     # Equal texts count once from here on, under one node id.
     texts = sketched.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "sketches", "minima")).alias("x"))
@@ -219,7 +223,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     labels = texts.select("node", "digest", "doc_id").join(connected_components(links), "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
     joined = labels.join(labels.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
-    return sketched.select("doc_id", "digest").join(joined.select("digest", "class_id"), "digest").select("doc_id", "digest", "class_id")
+    return sketched.select("doc_id", "digest").join(joined.select("digest", "component", "class_id"), "digest").select("doc_id", "digest", "component", "class_id")
 
 
 def _candidate_pairs(texts: DataFrame) -> DataFrame:
@@ -252,7 +256,12 @@ def _aligned_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataF
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every class of copies, once, with all its columns."""
-    classes = near_copy_classes(docs)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "digest").distinct()
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest ``doc_id`` of every class of copies, with all its columns.
+
+    Repeated rows are copies too: of several rows with the same id and text one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")).alias("first")
+    kept = near_copy_classes(docs).groupBy("component").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest().alias("digest"))
+    found = rows.join(kept, (rows.digest == kept.kept_digest) & rows.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    return found.dropDuplicates(["digest"]).select("row.*")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.llm.language import identify_language, train_language_model
+from dumpling.llm.mixing import mix_sources
 from dumpling.llm.near_copies import near_copy_classes
+from dumpling.llm.packing import default_ranks, pack_documents
+from dumpling.llm.personal_data import KINDS, find_personal_data
 from dumpling.llm.sampling import fold
 from dumpling.llm.storage import read_documents
 
@@ -22,3 +25,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(docs.where(fold("doc_id", 3) != 1))
     found = identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"), F.col("language_accepted").alias("accepted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every document, and its source's size and target."""
+    mix = mix_sources(read_documents(spark, folder))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the strict patterns find, and all spans."""
+    found = find_personal_data(read_documents(spark, folder).select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s.certain)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    kinds = F.transform(certain, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in sequences of at most 1024 tokens, its ids as a checksum."""
+    pieces = pack_documents(read_documents(spark, folder), default_ranks())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
