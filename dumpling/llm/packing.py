@@ -29,27 +29,8 @@ SENTENCE_CUT = 2
 WORD_CUT = 8
 STEP = 16  # inside a sentence, cuts are tried every so many tokens
 RUN_TOKENS = 1 << 20
-CACHED_WORDS = 300_000
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class _OddSpace(Exception):
-    """White space other than single spaces between words."""
-
-
-class _Words(dict):
-    """Token ids, as bytes, of words with the space in front of them."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encode = encoding.encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _OddSpace
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = np.array(self.encode(" " + word), "<u4").tobytes()
-        return ids
+# Words with the space in front of them, numbers, signs and white space.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class ByteTokenizer:
@@ -58,21 +39,12 @@ class ByteTokenizer:
     def __init__(self, ranks: bytes):
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        self.words = _Words(self.encoding)
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if b"\n" in token or token.rstrip(b"\"')").endswith((b".", b"!", b"?"))]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, then ``END``. Strings that look like special tokens are ordinary text.
-
-        A single space always opens a new token, so words are encoded one by one and remembered.
-        """
-        first, *rest = text.split(" ")
-        try:
-            ids = b"".join(map(self.words.__getitem__, rest))
-        except _OddSpace:
-            first, ids = text, b""
-        return np.concatenate([np.array(self.encoding.encode_ordinary(first), "<u4"), np.frombuffer(ids, "<u4"), np.array([END], "<u4")])
+        """The ids of ``text``, then ``END``. Strings that look like special tokens are ordinary text."""
+        return np.array([*self.encoding.encode_ordinary(text), END], "<u4")
 
 
 @lru_cache(1)
