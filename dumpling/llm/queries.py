@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dumpling.llm.exact_search import top_matches
 from dumpling.llm.language import identify_language, train_language_model
 from dumpling.llm.mixing import mix_sources
 from dumpling.llm.near_copies import near_copy_classes
@@ -47,3 +48,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in sequences of at most 1024 tokens, its ids as a checksum."""
     pieces = pack_documents(read_documents(spark, folder), default_ranks())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by inner product of whole-number components."""
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_documents(spark, folder, "embeddings").where(sound)
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_matches(vectors, vectors.where("vec_id % 50 = 0"))
