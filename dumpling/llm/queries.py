@@ -11,6 +11,7 @@ from dumpling.llm.mixing import mix_sources
 from dumpling.llm.near_copies import near_copy_classes
 from dumpling.llm.packing import default_ranks, pack_documents
 from dumpling.llm.personal_data import KINDS, find_personal_data
+from dumpling.llm.repeats import repeated_passages
 from dumpling.llm.sampling import fold
 from dumpling.llm.storage import read_documents
 
@@ -56,3 +57,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_documents(spark, folder, "embeddings").where(sound)
     vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that several documents share, with each place where it stands."""
+    return repeated_passages(read_documents(spark, folder)).drop("cuts")
