@@ -11,9 +11,13 @@ from dumpling.llm.mixing import mix_sources
 from dumpling.llm.near_copies import near_copy_classes
 from dumpling.llm.packing import default_ranks, pack_documents
 from dumpling.llm.personal_data import KINDS, find_personal_data
+from dumpling.llm.quality import score_quality, train_quality
 from dumpling.llm.repeats import repeated_passages
 from dumpling.llm.sampling import fold
 from dumpling.llm.storage import read_documents
+from dumpling.llm.toxicity import score_toxicity, train_toxicity
+
+GOOD = 0.7  # from this score on, a document counts as good, or as toxic
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that several documents share, with each place where it stands."""
     return repeated_passages(read_documents(spark, folder)).drop("cuts")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document; a quarter of the documents, fold 2, never takes part in learning."""
+    docs, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
+    model = train_quality(docs, labels.where(fold("doc_id", 4) != 2))
+    found = score_quality(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; a third of the documents, fold 1, never takes part in learning."""
+    docs, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
+    model = train_toxicity(docs, labels.where(fold("doc_id", 3) != 1))
+    found = score_toxicity(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= GOOD).cast("int").alias("predicted"))
