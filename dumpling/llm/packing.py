@@ -34,17 +34,20 @@ _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer from a file of ranks (base64 of a token's bytes, its id)."""
+    """A byte-level BPE tokenizer from a file of ranks (base64 of a token's bytes, its id).
+
+    The id after the last rank is that of ``<|endoftext|>``, also where a text spells it out.
+    """
 
     def __init__(self, ranks: bytes):
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={"<|endoftext|>": max(vocabulary.values()) + 1})
+        self.ends_sentence = np.zeros(max(vocabulary.values()) + 2, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if b"\n" in token or token.rstrip(b"\"')").endswith((b".", b"!", b"?"))]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, then ``END``. Strings that look like special tokens are ordinary text."""
-        return np.array([*self.encoding.encode_ordinary(text), END], "<u4")
+        """The ids of ``text``, then ``END``."""
+        return np.array([*self.encoding.encode(text, allowed_special="all"), END], "<u4")
 
 
 @lru_cache(1)

@@ -20,9 +20,9 @@ from dumpling.session import ship_package
 
 GEARS = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 _INSIDE = np.arange(256) >> 6 == 2  # bytes inside a character, before which no chunk may end
-CHUNK_BITS = 5  # a border about every 32 bytes, but no sooner than LEAST_BYTES after another
-LEAST_BYTES = 16
-PASSAGE_CHARS = 120
+CHUNK_BITS = 4  # a border about every 16 bytes, but no sooner than LEAST_BYTES after another
+LEAST_BYTES = 8
+PASSAGE_CHARS = 100
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -55,13 +55,11 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.searchsorted(offsets, starts, "right") - 1
         place = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, ends - starts).astype(np.uint64)
         characters = np.concatenate([[0], np.cumsum(~_INSIDE[data])])
-        halves = [np.add.reduceat(BYTE_CODES[data] * mix(place + np.uint64(seed)), starts) for seed in (1, 1 << 40)]
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").take(pa.array(rows)),
             "start": characters[starts] - characters[offsets[rows]],
             "end": characters[ends] - characters[offsets[rows]],
-            "digest": mix(halves[0] ^ (ends - starts).astype(np.uint64)).view(np.int64),
-            "check": mix(halves[1]).view(np.int64),
+            "digest": mix(np.add.reduceat(BYTE_CODES[data] * mix(place + np.uint64(1)), starts)).view(np.int64),
         })
 
 
@@ -76,9 +74,10 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
     without an id, have none. Rows with the same id count as one document.
     """
     ship_package(docs.sparkSession)
-    chunks = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_chunks, "doc_id long, start long, end long, digest long, check long")
-    shared = chunks.groupBy("digest", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = chunks.join(shared, ["digest", "check"])
+    chunks = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_chunks, "doc_id long, start long, end long, digest long")
+    # Should two chunks ever share a digest by chance, they are too short to make a passage.
+    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    found = chunks.join(shared, "digest")
     in_order = Window.partitionBy("doc_id").orderBy("start")
     opens = F.coalesce(F.lag("end").over(in_order) < F.col("start"), F.lit(True)).cast("int")
     found = found.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -22,13 +22,15 @@ from pyspark.sql import types as T
 
 from dumpling.llm.logistic import lasso_logistic
 from dumpling.llm.sampling import bounded_sample
-from dumpling.llm.textblocks import slices, text_bytes, word_hashes
+from dumpling.llm.textblocks import BYTE_CODES, mix, slices, text_bytes
 from dumpling.session import ship_package
 
 # The letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SPACERS = " .-_*'"
 LONGEST = 64  # a longer run of characters is no disguised word
+STEM = (4, 8)  # beginnings of so many letters stand for all words that begin so
+_PLACES = mix(np.arange(1, LONGEST + 2, dtype=np.uint64)) | np.uint64(1)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
@@ -72,17 +74,18 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 def restore(word: str, letters: np.ndarray) -> str:
     """The likeliest plain word behind ``word`` (lower case)."""
-    # Costs of the channel: a look-alike, a character that stands for nothing, a letter repeated once more than it shows.
-    alike, nothing, twice = -1.0, -4.0, -1.0
+    # Costs of the channel: a look-alike, a character that stands for nothing, another number of repeats than shown.
+    alike, nothing, repeats = -1.0, -10.0, -3.0
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for run in re.finditer(r"(.)\1*", word, re.S):
         c = run[1]
         if c in SPACERS:
             continue
-        options = [(x * times, alike + (twice if times > 1 else 0)) for x in LOOKALIKES.get(c, "") for times in ((1, 2) if len(run[0]) > 1 else (1,))]
-        if c.isalpha():
-            options = [(c, 0.0)] + ([(c + c, 0.0 if len(run[0]) == 2 else twice)] if len(run[0]) > 1 else [])
-        else:
+        shown = len(run[0])
+        times = [(1, 0.0)] if shown == 1 else [(1, repeats), (2, 0.0)] if shown == 2 else [(1, 0.0), (2, 0.0)]
+        stands_for = [(c, 0.0)] if c.isalpha() else [(x, alike) for x in LOOKALIKES.get(c, "")]
+        options = [(x * n, cost + more) for x, cost in stands_for for n, more in times]
+        if not c.isalpha():
             options.append(("", nothing))
         after: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
@@ -144,59 +147,87 @@ def _restored(column: pa.Array, letters: np.ndarray) -> list[tuple[int, str]]:
     return [(row, once(word)) for row, word in disguised(column)]
 
 
-def _plain(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of letters of lower-cased texts."""
+def _letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and length of every run of letters in lower-cased texts, and running sums of their byte codes."""
     data, offsets = text_bytes(column)
-    return word_hashes(np.where(_LETTER[data], data, 0x20).astype(np.uint8), offsets)
+    letter = np.concatenate([[False], _LETTER[data], [False]])
+    borders = np.zeros(len(data) + 1, bool)
+    borders[offsets] = True
+    starts = np.flatnonzero(letter[1:] & (~letter[:-1] | borders))
+    ends = np.flatnonzero(letter[:-1] & (~letter[1:] | borders))
+    place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(data)]])))
+    codes = BYTE_CODES[data] * _PLACES[np.minimum(place, LONGEST)]
+    return np.searchsorted(offsets, starts, "right") - 1, starts, ends - starts, np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
 
 
-def _hash(words: list[str]) -> np.ndarray:
-    return _plain(pa.array(words, pa.string()))[0]
+def _term_code(stem: str) -> int:
+    data = np.frombuffer(stem.encode(), np.uint8)
+    return int((BYTE_CODES[data] * _PLACES[np.minimum(np.arange(len(data)), LONGEST)]).sum())
+
+
+def terms_of(word: str) -> list[str]:
+    """What the model may know a word by: the word, or a beginning of it, marked by a star."""
+    return [word, *(word[:n] + "*" for n in range(STEM[0], min(STEM[1], len(word)) + 1))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a toxic text are ``intercept`` plus the weights of the distinct words it holds."""
+    """The log-odds of a toxic text are ``intercept`` plus the weights of the distinct terms it holds.
+
+    A term is a word, or with a star at its end the beginning of words.
+    """
 
-    words: dict[str, float]
+    terms: dict[str, float]
     intercept: float
     letters: np.ndarray
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, most_words: int = 500, penalty: float = 1e-3) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, most_terms: int = 500, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``docs``.
 
     The language model counts the letters of all texts. ``sample_rows`` bounds the labels
-    used, and ``most_words`` the words that the regression may choose from: those whose
+    used, and ``most_terms`` the terms that the regression may choose from: those whose
     frequency in toxic texts stands out most. Null labels teach nothing.
     """
     letters = letter_model(docs)
     chosen = bounded_sample(labels.where("toxic is not null").select("doc_id", "toxic"), sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = pc.fill_null(pc.utf8_lower(batch.column("text")), "")
             words = [set(re.findall(r"[^\W\d_]{2,}", text)) for text in texts.to_pylist()]
             for row, word in _restored(texts, letters):
                 words[row].add(word)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "words": pa.array([sorted(w) for w in words], pa.list_(pa.string()))})
+            terms = [sorted({term for word in held for term in terms_of(word)}) for held in words]
+            yield pa.record_batch({"toxic": batch.column("toxic"), "terms": pa.array(terms, pa.list_(pa.string()))})
 
-    listed = sample.mapInArrow(list_words, "doc_id long, toxic int, words array<string>").persist()
+    listed = sample.mapInArrow(list_terms, "toxic int, terms array<string>")
+    # Near copies mostly share the smallest hash of their longer words; they teach once, or their words would stand out.
+    alike = F.array_min(F.transform(F.filter("terms", lambda t: F.length(t) > STEM[1]), lambda t: F.xxhash64(t)))
+    listed = listed.groupBy("toxic", F.coalesce(alike, F.xxhash64("terms")).alias("alike")).agg(F.min("terms").alias("terms")).persist()
     totals = dict(map(tuple, listed.groupBy("toxic").count().collect()))
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = listed.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    # How far the word's count in toxic texts lies above the one its overall frequency predicts.
-    stands_out = (F.col("t") - (F.col("t") + F.col("c")) * (toxic / max(1, toxic + clean))) / F.sqrt(F.col("t") + F.col("c"))
-    words = [r.word for r in counts.where("t > 1").orderBy(F.desc(stands_out), "word").limit(most_words).collect()]
-    rows = listed.select("toxic", F.array_intersect("words", F.lit(words) if words else F.array().cast("array<string>")).alias("words")).collect()
+    counts = listed.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    # How far a term's count in toxic texts lies above the one its overall frequency predicts.
+    stands_out = (F.col("t") - F.col("n") * (toxic / max(1, toxic + clean))) / F.sqrt("n")
+    terms = [r.term for r in counts.where("t > 1").orderBy(F.desc(stands_out), F.desc(F.length("term")), "term").limit(most_terms).collect()]
+    known = F.lit(terms) if terms else F.array().cast("array<string>")
+    rows = listed.select("toxic", F.array_intersect("terms", known).alias("terms")).orderBy("toxic", "terms").collect()
     listed.unpersist()
-    place = {word: i for i, word in enumerate(words)}
-    x = np.zeros((len(rows), len(words)))
+    place = {term: i for i, term in enumerate(terms)}
+    x, y = np.zeros((len(rows), len(terms))), np.array([r.toxic for r in rows], float)
     for i, row in enumerate(rows):
-        x[i, [place[w] for w in row.words]] = 1
-    weights, intercept = lasso_logistic(x, np.array([r.toxic for r in rows], float), penalty) if rows else (np.zeros(0), 0.0)
-    return ToxicityModel({w: float(v) for w, v in zip(words, weights, strict=True) if abs(v) > 1e-3}, intercept, letters)
+        x[i, [place[t] for t in row.terms]] = 1
+    # Of terms that occur in the same texts, the first is enough.
+    kept = list({x[:, i].tobytes(): i for i in reversed(range(len(terms)))}.values())
+    if not rows:
+        return ToxicityModel({}, 0.0, letters)
+    weights, intercept = lasso_logistic(x[:, kept], y, penalty)
+    chosen_terms = [i for i, w in zip(kept, weights, strict=True) if w]
+    if chosen_terms:  # the penalty has chosen the terms; with less of it they get their full weight
+        weights, intercept = lasso_logistic(x[:, chosen_terms], y, penalty / 100)
+    return ToxicityModel({terms[i]: float(w) for i, w in zip(chosen_terms, weights, strict=False) if w}, intercept, letters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -206,26 +237,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     others = [f for f in docs.schema if f.name != "toxicity"]
-    words = list(model.words)
-    hashes = _hash(words)
-    order = np.argsort(hashes)
-    hashes, weights = hashes[order], np.array([model.words[words[i]] for i in order])
-    telling = sorted((w for w in words if len(w) > 3 and model.words[w] > 0), key=len, reverse=True)
+    terms, weights = list(model.terms), np.array(list(model.terms.values()))
+    number = {term: i for i, term in enumerate(terms)}
+    by_code = {(len(t.rstrip("*").encode()), t.endswith("*"), _term_code(t.rstrip("*"))): i for i, t in enumerate(terms)}
+    groups = []  # terms of one length and kind
+    for length, stem in sorted({key[:2] for key in by_code}):
+        codes = np.array(sorted(key[2] for key in by_code if key[:2] == (length, stem)), np.uint64)
+        groups.append((length, stem, codes, np.array([by_code[length, stem, int(c)] for c in codes])))
+    telling = [(t.rstrip("*"), i) for t, i in number.items() if len(t) > 4 and weights[i] > 0]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = pc.fill_null(pc.utf8_lower(batch.column("text")), "")
-            found, ranges = _plain(texts)
-            at = np.minimum(np.searchsorted(hashes, found), max(0, len(hashes) - 1))
-            hits = np.flatnonzero(hashes[at] == found) if len(hashes) else np.zeros(0, np.int64)
-            held = {*zip((np.searchsorted(ranges, hits, "right") - 1).tolist(), at[hits].tolist(), strict=True)} if len(hits) else set()
-            number = {words[i]: n for n, i in enumerate(order.tolist())}
+            rows, starts, lengths, sums = _letter_runs(texts)
+            held: set[tuple[int, int]] = set()
+            for length, stem, codes, numbers in groups:
+                words = np.flatnonzero(lengths >= length if stem else lengths == length)
+                found = sums[starts[words] + length] - sums[starts[words]]
+                at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
+                hits = np.flatnonzero(codes[at] == found)
+                held.update(zip(rows[words[hits]].tolist(), numbers[at[hits]].tolist(), strict=True))
             for row, word in _restored(texts, model.letters):
                 # Spaced-out letters may have run into the words beside them.
-                held.update((row, number[w]) for w in ([word] if word in number else [t for t in telling if t in word]))
+                held.update((row, i) for i in [number[t] for t in terms_of(word) if t in number] or [i for t, i in telling if t in word])
             odds = np.full(batch.num_rows, model.intercept)
-            for row, n in sorted(held):
-                odds[row] += weights[n]
+            for row, i in sorted(held):
+                odds[row] += weights[i]
             scores = pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in others] + [scores], names=[*(f.name for f in others), "toxicity"])
 
