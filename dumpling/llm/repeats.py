@@ -22,6 +22,7 @@ GEARS = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 _INSIDE = np.arange(256) >> 6 == 2  # bytes inside a character, before which no chunk may end
 CHUNK_BITS = 4  # a border about every 16 bytes, but no sooner than LEAST_BYTES after another
 LEAST_BYTES = 8
+MOST_BYTES = 61  # a prime, so that long runs of one repeated word are cut at each of its letters in turn
 PASSAGE_CHARS = 100
 
 
@@ -42,7 +43,12 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     borders = np.flatnonzero(gear_hashes(data) >> np.uint32(32 - CHUNK_BITS) == 0) + 1
     borders = borders[~np.append(_INSIDE[data], False)[borders]]
     borders = borders[np.diff(borders, prepend=-LEAST_BYTES) >= LEAST_BYTES]
-    return np.union1d(borders, offsets[1:][np.diff(offsets) > 0])
+    borders = np.union1d(borders, offsets[1:][np.diff(offsets) > 0])
+    before = np.concatenate([[0], borders[:-1]])
+    more = (borders - before - 1) // MOST_BYTES
+    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    further = np.repeat(before, more) + nth * MOST_BYTES
+    return np.union1d(borders, further[~_INSIDE[data[further]]])
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
