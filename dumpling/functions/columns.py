@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits: the accepted spelling of an integer key.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A tag list is written as <name><name>...; names sit between '<' and '>'.
 TAG_PATTERN = r"<([^<>]*)>"
 

@@ -434,9 +434,10 @@ def project_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def array_length(spark: SparkSession, folder: str) -> DataFrame:
-    """Comments found per post, as the length of its nested comment list."""
-    lists = A.post_comment_lists(_t(spark, folder, "forum_posts"), _t(spark, folder, "forum_comments"))
-    return lists.select("Id", "CommentCount_Comment")
+    """Comments found per post, 0 when none; the lists themselves are not built."""
+    counts = count_children(_t(spark, folder, "forum_comments"), "PostId", "n").withColumnRenamed("PostId", "Id")
+    posts = _t(spark, folder, "forum_posts").select("Id").distinct()
+    return posts.join(counts, "Id", "left").select("Id", F.coalesce("n", F.lit(0)).alias("CommentCount_Comment"))
 
 
 def nested_to_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,12 +452,12 @@ def strip_text(spark: SparkSession, folder: str) -> DataFrame:
     """Child-element text of export records, outer white space stripped ('' for an empty child)."""
     lines = _lines(spark, folder)
     recs = D.xml_child_flatten(lines)
-    return recs.select("File", "Pos", "Title")
+    return recs.select("File", "Pos", "Title", "Tag", "Body")
 
 
 def fill_blank(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview cells of the first five rows of each dump file, '' where a record lacks a column."""
-    return D.xml_preview(_lines(spark, folder), n=5, tag="row").where(F.col("Value") == "")
+    """Those preview cells that are '' because the record lacks the column, not because its value is empty."""
+    return D.preview_cells(_lines(spark, folder), n=5, tag="row").where("Value is null").fillna("", "Value")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

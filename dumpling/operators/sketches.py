@@ -3,22 +3,15 @@
 * Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): fixed-size,
   mergeable, exact-by-construction for small sets, and combined map-side.
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary).
-* Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at
-  most ``capacity`` counters, so a post holding a third of all rows costs one
-  counter per partition, and the merge only ever sees ``capacity`` rows per
-  partition. Every estimate is within ``rows / (capacity + 1)`` of the truth.
+* Heavy hitters use ``approx_top_k``: a bounded summary per task, merged at the
+  end, so a post holding a third of all rows costs one counter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dumpling.session import ship_package
-
 # lgConfigK 12: 4096 buckets, about 1.6% relative standard error.
 DEFAULT_LG_K = 12
 
@@ -46,34 +39,11 @@ def approx_quantiles(df: DataFrame, value: str, quantiles: list[float], accuracy
     return out.select(F.col("e.q").alias("Quantile"), F.col("e.x").cast("double").alias("Value"))
 
 
-def _misra_gries(capacity: int, key: str):
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        top = counts.nlargest(capacity + 1)
-        cut = top.iloc[-1]
-        kept = top.iloc[:-1] - cut
-        return kept[kept > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b[key].value_counts()
-            summary = reduce(summary.add(counts, fill_value=0).astype("int64"))
-        yield pd.DataFrame({key: summary.index.astype("int64"), "n": summary.values.astype("int64")})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int, capacity: int = 4096) -> DataFrame:
-    """The k most frequent values of ``key`` with estimated counts, from mergeable summaries.
+def heavy_hitters(df: DataFrame, key: str, k: int, tracked: int = 100_000) -> DataFrame:
+    """The k most frequent values of ``key`` with estimated counts: ``key, Estimate``.
 
-    Estimates never exceed the true count and fall short by at most
-    ``rows / (capacity + 1)``. Returns ``key, Estimate`` ordered by estimate.
+    Each task tracks at most ``tracked`` values, so a count is wrong by a few
+    hundred-thousandths of all rows at most, and exact while all values fit.
     """
-    ship_package(df.sparkSession)
-    partial = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull()).mapInPandas(
-        _misra_gries(capacity, key), f"{key} long, n long"
-    )
-    merged = partial.groupBy(key).agg(F.sum("n").alias("Estimate"))
-    return merged.orderBy(F.desc("Estimate"), key).limit(k).select(key, F.col("Estimate").cast("double"))
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})").alias("top")).select(F.explode("top").alias("e"))
+    return top.where("e.item is not null").select(F.col("e.item").alias(key), F.col("e.count").cast("double").alias("Estimate"))

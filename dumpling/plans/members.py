@@ -43,7 +43,8 @@ def inactive_members(users: DataFrame, posts: DataFrame, comments: DataFrame, vo
 
 def comments_with_authors(comments: DataFrame, users: DataFrame) -> DataFrame:
     c = comments.select("Id", "PostId", "UserId", "UserDisplayName").dropDuplicates(["Id"])
-    u = users.select(F.col("Id").alias("_uid"), "DisplayName", "Reputation").distinct()
+    # Whole rows are compared: two versions of a member may differ only in columns not shown here.
+    u = users.distinct().select(F.col("Id").alias("_uid"), "DisplayName", "Reputation")
     j = c.join(u, c["UserId"] == u["_uid"], "left")
     name = F.when(F.col("UserId").isNull(), F.col("UserDisplayName")).otherwise(F.col("DisplayName"))
     return j.select("Id", "PostId", "UserId", name.alias("AuthorName"), "Reputation")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpling.functions.columns import tag_set
-from dumpling.operators.relations import attach_comments, attach_vote_counts, keys, lookup, restrict
+from dumpling.operators.relations import attach_comments, attach_vote_counts, keys, restrict
 from dumpling.operators.sampling import ranked_sample
 from dumpling.session import materialize
 from dumpling.sources.tables import Forum
@@ -60,9 +60,12 @@ def _report(parents: DataFrame, comments: DataFrame, votes: DataFrame, users: Da
         users = restrict(users, keys(base, "OwnerUserId"), "Id")
     out = attach_comments(base, comments)
     out = attach_vote_counts(out, votes)
-    profiles = users.select("Id", *OWNER_COLUMNS)
-    out = lookup(out, profiles, "OwnerUserId", "Id")
-    return out.select(*REPORT_COLUMNS)
+    # Profiles come to the posts: only pairs of ids are dealt by owner, where a few owners have very many posts.
+    owned = base.select(F.col("Id").alias("_post"), F.col("OwnerUserId").alias("_owner")).where("OwnerUserId is not null").distinct()
+    profiles = owned.join(users.select(F.col("Id").alias("_owner"), *OWNER_COLUMNS), "_owner")
+    # The difference keeps the owner out of the join's keys, so the wide rows stay where they are, dealt by post.
+    same = (out["Id"] == profiles["_post"]) & (out["OwnerUserId"] - profiles["_owner"] == 0)
+    return out.join(profiles, same, "left").select(*REPORT_COLUMNS)
 
 
 def question_report(forum: Forum, k=200, seed=42) -> DataFrame:
@@ -82,17 +85,19 @@ def duplicate_report_ids(report: DataFrame) -> DataFrame:
     return report.groupBy("Id").agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") > 1)
 
 
-def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> list[int]:
-    """Write the report as a Parquet table and log the Ids that occur more than once.
+def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write the report as a Parquet table, and the Ids that occur more than once beside it.
 
-    Returns the repeated Ids (a bounded list: only ids that repeat reach the driver,
-    capped in the log message, never in the table).
+    The second table has the suffix ``_repeated_ids``; it is returned, and a warning tells
+    how many there are.
     """
     report.write.mode(mode).parquet(path)
     written = report.sparkSession.read.parquet(path)
-    repeated = [r["Id"] for r in duplicate_report_ids(written).orderBy("Id").limit(1000).collect()]
-    if repeated:
-        log.warning("question report: %d post ids occur more than once, e.g. %s", len(repeated), repeated[:20])
+    listed = f"{path.rstrip('/')}_repeated_ids"
+    duplicate_report_ids(written).write.mode(mode).parquet(listed)
+    repeated = report.sparkSession.read.parquet(listed)
+    if n := repeated.count():
+        log.warning("question report: %d post ids occur more than once, listed in %s", n, listed)
     return repeated
 
 

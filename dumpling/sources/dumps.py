@@ -43,8 +43,8 @@ def attr(name: str) -> F.Column:
 
 
 def attr_local(name: str) -> F.Column:
-    """The value of the attribute whose local name (prefix dropped) is ``name``."""
-    hit = F.filter("Attrs", lambda a: F.regexp_replace(a["k"], r"^.*:", "") == F.lit(name))
+    """The value of the attribute whose local name (prefix dropped) is ``name``; namespace declarations are none."""
+    hit = F.filter("Attrs", lambda a: ~a["k"].startswith("xmlns:") & (F.regexp_replace(a["k"], r"^.*:", "") == F.lit(name)))
     return F.try_element_at(hit, F.lit(-1))["v"]
 
 
@@ -55,15 +55,12 @@ def child(name: str) -> F.Column:
 
 
 def fields(attrs_col="Attrs", children_col="Children") -> F.Column:
-    """Attributes plus direct-child texts as one list; a child overrides an attribute, the last child wins."""
-    merged = F.concat(
-        F.transform(F.col(attrs_col), lambda a: F.struct(a["k"].alias("k"), a["v"].alias("v"), F.lit(0).alias("src"))),
-        F.transform(F.col(children_col), lambda c: F.struct(c["k"].alias("k"), c["v"].alias("v"), F.lit(1).alias("src"))),
-    )
-    idx = F.transform(merged, lambda e, i: F.struct(e["k"].alias("k"), e["v"].alias("v"), i.alias("i")))
-    # Keep an entry only if no later entry has the same name.
-    keep = F.filter(idx, lambda e: ~F.exists(idx, lambda o: (o["k"] == e["k"]) & (o["i"] > e["i"])))
-    return F.transform(keep, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
+    """Attributes plus direct-child texts as one list: a name stands where it came first, with its last value."""
+    pair = lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"))
+    merged = F.concat(F.transform(F.col(attrs_col), pair), F.transform(F.col(children_col), pair))
+    names = F.array_distinct(F.transform(merged, lambda e: e["k"]))
+    last = lambda name: F.element_at(F.filter(merged, lambda e: e["k"] == name), -1)["v"]
+    return F.transform(names, lambda name: F.struct(name.alias("k"), last(name).alias("v")))
 
 
 def _parse(lines: DataFrame, match: Match, size: ChunkSize):
@@ -127,6 +124,8 @@ def require_well_formed(lines: DataFrame, accept_partial: bool = False, size: Ch
         first = bad.orderBy("File").limit(20).collect()
         if first:
             listed = ", ".join(f"{r['File']} (line {r['FirstBadLine']})" for r in first)
+            if more := bad.count() - len(first):
+                listed += f" and {more} more"
             raise ValueError(f"malformed dump files: {listed}")
     return bad
 
@@ -157,10 +156,15 @@ def cast_optional_int(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFr
 
 
 def xml_preview(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
+    """The cells of :func:`preview_cells`, with '' where a record lacks the field."""
+    return preview_cells(lines, n, tag, size).withColumn("Value", F.coalesce("Value", F.lit("")))
+
+
+def preview_cells(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
     """The first ``min(n, records)`` records of each file as ``(File, Pos, ColumnNo, Column, Value)`` cells.
 
-    A file whose first error comes before its n-th record ends gives no rows;
-    files without any record are logged as a warning by :func:`preview_missing`.
+    Value is null where the record lacks the field. A file whose first error comes before its n-th record ends gives no rows;
+    :func:`files_without_records` lists the files that have none.
     """
     n = positive_int(n, "N")
     parsed = _parse(lines, Match(local=tag), size)
@@ -177,19 +181,14 @@ def xml_preview(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = Chunk
     w = Window.partitionBy("File").orderBy("first")
     cols = cols.select("File", "Column", F.row_number().over(w).cast("int").alias("ColumnNo"))
     grid = recs.select("File", "Pos", F.map_from_entries("f").alias("m")).join(cols, "File")
-    value = F.coalesce(F.element_at("m", F.col("Column")), F.lit(""))
-    return grid.select("File", "Pos", "ColumnNo", "Column", value.alias("Value"))
+    return grid.select("File", "Pos", "ColumnNo", "Column", F.try_element_at("m", F.col("Column")).alias("Value"))
 
 
-def preview_missing(lines: DataFrame, tag: str = "row", size: ChunkSize = ChunkSize()) -> list[str]:
-    """Files with no element of the tag; logged as a warning and returned (a bounded list of names)."""
+def files_without_records(lines: DataFrame, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
+    """Every ``File`` that holds no element of the tag."""
     chunks = lex_chunks(lines.select("File", "LineNo", "Line"), size.lines, size.lookahead)
     per = chunks.select("File", F.explode("Counts").alias("Tag", "n")).where(F.regexp_replace("Tag", r"^.*:", "") == tag)
-    missing = lines.select("File").distinct().join(per.select("File").distinct(), "File", "left_anti")
-    names = [r["File"] for r in missing.orderBy("File").limit(1000).collect()]
-    if names:
-        log.warning("no <%s> record in %d files, e.g. %s", tag, len(names), names[:10])
-    return names
+    return lines.select("File").distinct().join(per.select("File").distinct(), "File", "left_anti")
 
 
 def dump_file_summary(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
@@ -293,7 +292,7 @@ def write_ingested(result: Ingested, path: str) -> dict[str, str]:
         target = f"{path.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(target)
         out[name] = target
-    bad = result.malformed.sparkSession.read.parquet(out["malformed"]).orderBy("File").limit(20).collect()
+    bad = result.malformed.sparkSession.read.parquet(out["malformed"]).count()
     if bad:
-        log.warning("rejected malformed files: %s", ", ".join(r["File"] for r in bad))
+        log.warning("rejected %d malformed files, listed in %s", bad, out["malformed"])
     return out

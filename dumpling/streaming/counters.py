@@ -32,6 +32,17 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batch folders under ``root`` with their ``batch`` number; no rows before the first is written.
+
+    Only a missing table counts as empty: a damaged one raises.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*")
+    if not pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.option("basePath", root).parquet(f"{root}/batch=*")
+
+
 class VersionedTable:
     """A table kept current by micro-batches: batch folders of changed rows, newest row per key wins."""
 
@@ -42,13 +53,8 @@ class VersionedTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        try:
-            raw = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        raw = batches(spark, self.path, schema)
         cols = [c for c in raw.columns if c not in self.keys and c != "batch"]
         newest = raw.groupBy(*self.keys).agg(F.max(F.struct("batch", *cols)).alias("_n"))
         return newest.select(*self.keys, *[F.col(f"_n.{c}").alias(c) for c in cols])
@@ -79,13 +85,22 @@ def vote_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Votes per day, with a lateness bound ----------------------------------------------------
 
-def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def late_votes_stream(votes: DataFrame, late_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """List every vote that arrived three days or more after its day, straight from the feed.
+
+    It keeps no state and no watermark, which would drop very late votes before they are listed.
+    """
+    late = votes.where(F.unix_micros("ArrivedAt") >= F.unix_micros("CreationDate") + F.lit(THREE_DAYS_MICROS))
+    return _start(late, VersionedTable(late_path, ["Id"]), checkpoint, "append", available_now)
+
+
+def daily_votes_stream(votes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Votes per UTC day, counting a vote only if it arrived within three days of its day.
 
     The watermark on CreationDate trails the newest vote day by three days, so
     deduplication state is dropped once no vote for a day can still count.
-    Each micro-batch writes, under its batch id: the late votes it dropped
-    (side table), its per-day partial counts, its newest ArrivedAt, and the
+    :func:`late_votes_stream` lists the others. Each micro-batch writes, under
+    its batch id: its per-day partial counts, its newest ArrivedAt, and the
     rows of days that became final in it: a day is final once the feed has
     passed the day's start plus three days, since votes arrive in ArrivedAt
     order. ``final_daily_votes`` reads the appended final rows.
@@ -95,13 +110,11 @@ def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkp
     on_time = F.unix_micros("ArrivedAt") < F.unix_micros("CreationDate") + F.lit(THREE_DAYS_MICROS)
     tagged = v.withColumn("_on_time", on_time)
     root = table_path.rstrip("/")
-    late_table = late_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         tag = f"batch={batch_id:012d}"
-        batch.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(f"{late_table}/{tag}")
         counted = batch.where(F.col("_on_time"))
         per_day = counted.groupBy(utc_date("CreationDate").alias("Day")).agg(
             F.count(F.lit(1)).alias("Votes"),
@@ -113,7 +126,7 @@ def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkp
         batch.unpersist()
         seen = spark.read.option("basePath", f"{root}/_progress").parquet(f"{root}/_progress/batch=*")
         seen = seen.where(F.col("batch") <= batch_id).agg(F.max("Seen").alias("Seen")).first()["Seen"]
-        totals = _batch_rows(spark, root).where(F.col("batch") <= batch_id).groupBy("Day").agg(
+        totals = batches(spark, root, "Day date, Votes bigint, UpVotes bigint, DownVotes bigint").where(F.col("batch") <= batch_id).groupBy("Day").agg(
             *[F.sum(c).cast("long").alias(c) for c in ("Votes", "UpVotes", "DownVotes")]
         )
         if seen is None:
@@ -121,11 +134,8 @@ def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkp
         # A day is final once the feed has passed its UTC start plus three days.
         ends = F.unix_date("Day").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(THREE_DAYS_MICROS)
         final = totals.where(F.unix_micros(F.lit(seen).cast("timestamp")) >= ends)
-        try:
-            earlier = spark.read.option("basePath", f"{root}/_final").parquet(f"{root}/_final/batch=*")
-            final = final.join(earlier.where(F.col("batch") < batch_id).select("Day"), "Day", "left_anti")
-        except Exception:
-            pass
+        earlier = batches(spark, f"{root}/_final", "Day date").where(F.col("batch") < batch_id)
+        final = final.join(earlier.select("Day"), "Day", "left_anti")
         final.write.mode("overwrite").parquet(f"{root}/_final/{tag}")
 
     writer = tagged.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -133,10 +143,6 @@ def daily_votes_stream(votes: DataFrame, table_path: str, late_path: str, checkp
     return writer.start()
 
 
-def _batch_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("basePath", root).parquet(f"{root}/batch=*")
-
-
 def final_daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
     """Day rows appended once final; each day appears once."""
     root = table_path.rstrip("/")
@@ -145,15 +151,14 @@ def final_daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
 
 def daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
     """Sum of the per-batch day counts: every batch holds only votes first seen in it."""
-    try:
-        raw = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch=*")
-    except Exception:
-        return spark.createDataFrame([], "Day date, Votes bigint, UpVotes bigint, DownVotes bigint")
+    raw = batches(spark, table_path.rstrip("/"), "Day date, Votes bigint, UpVotes bigint, DownVotes bigint")
     return raw.groupBy("Day").agg(*[F.sum(c).cast("long").alias(c) for c in ("Votes", "UpVotes", "DownVotes")])
 
 
 def dropped_late_votes(spark: SparkSession, late_path: str) -> DataFrame:
-    return spark.read.option("basePath", late_path).parquet(f"{late_path.rstrip('/')}/batch=*").drop("batch")
+    """The listed late votes; a vote delivered twice is listed once."""
+    schema = "Id bigint, PostId bigint, VoteTypeId int, UserId bigint, BountyAmount int, CreationDate timestamp, ArrivedAt timestamp"
+    return batches(spark, late_path.rstrip("/"), schema).drop("batch").dropDuplicates(["Id"])
 
 
 # Votes on the sampled report --------------------------------------------------------------
@@ -194,12 +199,8 @@ def vote_burst_stream(votes: DataFrame, table_path: str, alerts_path: str, check
         table.write_batch(batch, batch_id)
         spark = batch.sparkSession
         hot = batch.where(F.col("UpVotes") >= threshold).select("PostId", "Day", "UpVotes")
-        try:
-            earlier = spark.read.option("basePath", alerts_root).parquet(f"{alerts_root}/batch=*")
-            earlier = earlier.where(F.col("batch") < batch_id).select("PostId", "Day")
-            hot = hot.join(earlier, ["PostId", "Day"], "left_anti")
-        except Exception:
-            pass
+        earlier = batches(spark, alerts_root, "PostId bigint, Day date").where(F.col("batch") < batch_id)
+        hot = hot.join(earlier.select("PostId", "Day"), ["PostId", "Day"], "left_anti")
         hot.write.mode("overwrite").parquet(f"{alerts_root}/batch={batch_id:012d}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
