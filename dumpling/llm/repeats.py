@@ -44,7 +44,7 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     borders = borders[~np.append(_INSIDE[data], False)[borders]]
     borders = borders[np.diff(borders, prepend=-LEAST_BYTES) >= LEAST_BYTES]
     borders = np.union1d(borders, offsets[1:][np.diff(offsets) > 0])
-    before = np.concatenate([[0], borders[:-1]])
+    before = np.concatenate([[0], borders]).astype(np.int64)[:-1]
     more = (borders - before - 1) // MOST_BYTES
     nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
     further = np.repeat(before, more) + nth * MOST_BYTES
