@@ -79,8 +79,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(data)]])))
     parts = BYTE_CODES[data] * _POWER_TABLE[place % _POWERS]
-    if len(data) > _POWERS and place.max() >= _POWERS:
-        parts = mix(parts + (place // _POWERS).astype(np.uint64))
+    far = np.flatnonzero(place >= _POWERS)  # only there do the powers repeat, so a word's hash depends on that word alone
+    parts[far] = mix(parts[far] + (place[far] // _POWERS).astype(np.uint64))
     parts[~solid] = 0
     return mix(np.add.reduceat(parts, starts)), np.searchsorted(starts, offsets)
 

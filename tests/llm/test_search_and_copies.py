@@ -1,12 +1,14 @@
 """Exact search, near copies, repeated passages and fingerprints against brute force on small rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dumpling.llm.exact_search import top_matches
-from dumpling.llm.fingerprints import add_fingerprint, likeness, phrases
+from dumpling.llm.fingerprints import add_fingerprint, likeness, phrases, signatures
 from dumpling.llm.near_copies import aligned_similarity, near_copy_classes
 from dumpling.llm.repeats import drop_repeated_passages, repeated_passages
+from dumpling.llm.textblocks import text_bytes, word_hashes
 
 from .rows import documents, prose
 
@@ -48,6 +50,17 @@ def test_near_copies_are_found_and_others_left_alone(spark):
     assert found == {i: 20 if i == 500 else i % 100 if 100 <= i < 400 else i for i in texts}
 
 
+def test_a_word_hashes_alike_beside_very_long_words_and_gaps():
+    text = prose(1, 50)
+    alone, _ = word_hashes(*text_bytes(pa.array([text])))
+    for other in ("x" * 5000, "漢字" * 1000, "a" + " " * 5000 + "b"):
+        together, ranges = word_hashes(*text_bytes(pa.array([text, other])))
+        assert (together[: ranges[1]] == alone).all()
+        assert (signatures(pa.array([text, other]))[0] == signatures(pa.array([text]))[0]).all()
+    long, _ = word_hashes(*text_bytes(pa.array(["x" * 5000 + "y" + "x" * 5000, "x" * 904 + "y" + "x" * 9096])))
+    assert long[0] != long[1]
+
+
 def test_aligned_similarity_counts_shared_shingles_in_order():
     ids = lambda text: np.array([hash(s) for s in shingles(text)])
     words = prose(1, 100).split()
