@@ -160,7 +160,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     total = len(a) + len(b)
     if not total:
         return 1.0
-    band = int(total * (1 - least) / (1 + least))
+    band = int(total * (1 - least) / (1 + least) + 1e-6)  # a whole number may come out a little too small
     if abs(len(a) - len(b)) > band:
         return 0.0
     n = min(len(a), len(b))

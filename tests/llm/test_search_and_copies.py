@@ -70,6 +70,15 @@ def test_aligned_similarity_counts_shared_shingles_in_order():
     assert aligned_similarity(ids(one), ids(" ".join(words[::-1]))) == 0
 
 
+def test_a_pair_at_the_least_similarity_is_a_near_copy(spark):
+    words = prose(3, 29).split()
+    one, other = " ".join(words[:24]), " ".join(words)  # 20 and 25 shingles, 20 shared
+    for n in range(1, 200):
+        assert aligned_similarity(np.arange(4 * n), np.arange(5 * n)) == 0.8
+        assert aligned_similarity(np.arange(4 * n - 1), np.arange(5 * n)) == 0
+    assert {r.class_id for r in near_copy_classes(documents(spark, {1: one, 2: other})).collect()} == {1}
+
+
 def test_repeated_passage_is_found_wherever_it_stands(spark):
     passage = prose(999, 60)
     texts = {i: prose(i, 80) for i in range(6)}
