@@ -4,8 +4,9 @@ A document is the sequence of its overlapping five-word shingles. A sketch keeps
 for one random order of all shingles, the few smallest of the document's and lists
 them in text order, so two documents agree on it only if they share those shingles
 and hold them in the same order. Documents that agree on any sketch meet in a
-bucket; the most similar pairs of each bucket are then checked on their whole texts
-by aligning their shingle sequences.
+bucket, and pairs of a bucket are checked on their whole texts by aligning their
+shingle sequences: first those that look most similar, which join most copies into
+classes, then all others that look similar enough and still lie in different classes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from dumpling.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+LEAST_LIKENESS = SIMILARITY - 0.15  # four standard errors of the estimate
 SKETCHES = 16  # a pair at similarity 0.8 agrees on none of them once in 100,000 times
 KEPT = 3
 BINS = 128
@@ -133,17 +135,16 @@ def _strongest(minima: np.ndarray, least: float) -> list[tuple[int, int]]:
 
 
 def _pair_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    least = SIMILARITY - 0.15  # four standard errors of the estimate
     for table in complete_groups(batches, "block"):
         blocks, nodes = table.column("block").to_numpy(), table.column("node").to_numpy()
         minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint16).reshape(-1, BINS)
         starts = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1]]))
         sizes = np.diff(np.append(starts, len(blocks)))
         two = starts[sizes == 2]
-        two = two[_likeness(minima[two], minima[two + 1]) >= least]
+        two = two[_likeness(minima[two], minima[two + 1]) >= LEAST_LIKENESS]
         a, b = [nodes[two]], [nodes[two + 1]]
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-            if edges := _strongest(minima[start : start + size], least):
+            if edges := _strongest(minima[start : start + size], LEAST_LIKENESS):
                 at = np.array(edges) + start
                 a.append(nodes[at[:, 0]])
                 b.append(nodes[at[:, 1]])
@@ -151,6 +152,25 @@ def _pair_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def _pair_strays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of a stray and another text of its block that look similar enough and lie in different classes."""
+    for table in complete_groups(batches, "block"):
+        blocks, nodes, classes, stray = (table.column(name).to_numpy() for name in ("block", "node", "component", "stray"))
+        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint16).reshape(-1, BINS)
+        borders = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
+        a, b = [nodes[:0]], [nodes[:0]]
+        for start, end in zip(borders[:-1], borders[1:], strict=True):
+            strays, others = (start + np.flatnonzero(stray[start:end] == kind) for kind in (True, False))
+            for i in range(0, len(strays), 64):  # bounds the memory of a comparison
+                some = strays[i : i + 64]
+                near = _likeness(minima[some][:, None], minima[others][None]) >= LEAST_LIKENESS
+                one, other = np.nonzero(near & (classes[some][:, None] != classes[others][None]))
+                a.append(nodes[some[one]])
+                b.append(nodes[others[other]])
+        a, b = np.concatenate(a), np.concatenate(b)
+        yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that ``a`` and ``b`` share in the same order, as a share of all shingles of both.
 
@@ -218,19 +238,26 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = sketched.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "sketches", "minima")).alias("x"))
     texts = stored(texts.select(F.monotonically_increasing_id().alias("node"), "digest", "x.doc_id", "x.sketches", "x.minima"), "texts")
 
-    pairs = _candidate_pairs(texts)
-    links = stored(_aligned_pairs(docs, texts, pairs), "links")
+    buckets = _buckets(texts)
+    pairs = stored(_strongest_pairs(texts, buckets), "pairs")
+    classes = connected_components(_aligned_pairs(docs, texts, pairs))
+    others = stored(_pairs_across(texts, buckets, classes).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_aligned_pairs(docs, texts, others))
     labels = texts.select("node", "digest", "doc_id").join(connected_components(links), "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
     joined = labels.join(labels.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
     return sketched.select("doc_id", "digest").join(joined.select("digest", "component", "class_id"), "digest").select("doc_id", "digest", "component", "class_id")
 
 
-def _candidate_pairs(texts: DataFrame) -> DataFrame:
-    """The strongest pairs of every bucket of texts that agree on a sketch."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Texts that agree on a sketch with others: node, sketch, block (names the bucket) and count (its texts)."""
     met = texts.select("node", F.posexplode("sketches").alias("sketch", "block"))
     shared = met.groupBy("block").count().where("count > 1")
-    met = stored(met.join(shared, "block"), "buckets")
+    return stored(met.join(shared, "block"), "buckets")
+
+
+def _strongest_pairs(texts: DataFrame, met: DataFrame) -> DataFrame:
+    """The strongest pairs of every bucket; of a large one, those of its parts."""
     blocks = met.where(F.col("count") <= BLOCK).select("node", "block")
     # A larger bucket is divided by the next two sketches, which close copies share as well,
     # and by chance where even that leaves it too large.
@@ -244,9 +271,31 @@ def _candidate_pairs(texts: DataFrame) -> DataFrame:
     return members.repartition("block").sortWithinPartitions("block").mapInArrow(_pair_up, "a long, b long").distinct()
 
 
+def _pairs_across(texts: DataFrame, met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every pair of a bucket that looks similar enough and lies in different classes.
+
+    Strays are the texts outside the largest class of their bucket. They are compared with all
+    its texts, part by part, so that a bucket of any size is spread over many tasks.
+    """
+    labels = texts.select("node").join(classes, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    # The only pair of a bucket of two is among the strongest.
+    met = met.where((F.col("count") > 2) & (F.col("count") <= BLOCK)).select("node", "block").join(labels, "node")
+    sizes = met.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block")
+    sizes = sizes.agg(F.sum("n").alias("texts"), F.max("n").alias("most"), F.max(F.struct("n", "component")).alias("largest")).where("texts > most")
+    parts = lambda n: F.ceil(n / (BLOCK // 2))
+    met = met.join(sizes.select("block", parts(F.col("texts")).alias("parts"), parts(F.col("texts") - F.col("most")).alias("stray_parts"), F.col("largest.component").alias("largest")), "block")
+
+    def dealt(rows: DataFrame, stray: bool) -> DataFrame:
+        own, other = ("stray_parts", "parts") if stray else ("parts", "stray_parts")
+        rows = rows.withColumn("own", F.pmod(F.xxhash64("node", "block"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return rows.select("node", "component", F.lit(stray).alias("stray"), F.xxhash64("block", *(("own", "other") if stray else ("other", "own"))).alias("block"))
+
+    members = dealt(met.where("component <> largest"), True).union(dealt(met, False)).join(texts.select("node", "minima"), "node")
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(_pair_strays, "a long, b long").distinct()
+
+
 def _aligned_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs of nodes whose whole texts align."""
-    pairs = stored(pairs, "pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = texts.select("node", "digest", "doc_id").join(used, "node")
     chosen = docs.join(chosen, (docs.digest == chosen.digest) & docs.doc_id.eqNullSafe(chosen.doc_id)).select("node", "text")

@@ -1,9 +1,13 @@
 """Exact search, near copies, repeated passages and fingerprints against brute force on small rows."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from dumpling.llm import near_copies
 from dumpling.llm.exact_search import top_matches
 from dumpling.llm.fingerprints import add_fingerprint, likeness, phrases, signatures
 from dumpling.llm.near_copies import aligned_similarity, near_copy_classes
@@ -37,6 +41,16 @@ def shingles(text):
     return [" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))]
 
 
+def shuffled_texts():
+    """The same six parts in 60 orders, so that all share most shingles; each order has one copy with a word in 60 changed."""
+    words, texts = prose(4, 600).split(), {}
+    for i, order in enumerate(list(itertools.permutations(range(0, 600, 100)))[::12]):
+        ordered = [w for start in order for w in words[start : start + 100]]
+        texts[i] = " ".join(ordered)
+        texts[100 + i] = " ".join("changed" if n % 60 == 30 else w for n, w in enumerate(ordered))
+    return texts
+
+
 def test_near_copies_are_found_and_others_left_alone(spark):
     texts = {i: prose(i, 120) for i in range(40)}
     for i in range(10):  # one word changed, one inserted, the end cut off
@@ -79,6 +93,13 @@ def test_a_pair_at_the_least_similarity_is_a_near_copy(spark):
     assert {r.class_id for r in near_copy_classes(documents(spark, {1: one, 2: other})).collect()} == {1}
 
 
+@pytest.mark.parametrize("block", [near_copies.BLOCK])
+def test_every_copy_is_found_among_texts_that_look_as_similar(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    found = {r.doc_id: r.class_id for r in near_copy_classes(documents(spark, shuffled_texts())).collect()}
+    assert found == {i: i % 100 for i in shuffled_texts()}
+
+
 def test_repeated_passage_is_found_wherever_it_stands(spark):
     passage = prose(999, 60)
     texts = {i: prose(i, 80) for i in range(6)}
