@@ -260,7 +260,7 @@ def _strongest_pairs(texts: DataFrame, met: DataFrame) -> DataFrame:
     """The strongest pairs of every bucket; of a large one, those of its parts."""
     blocks = met.where(F.col("count") <= BLOCK).select("node", "block")
     # A larger bucket is divided by the next two sketches, which close copies share as well,
-    # and by chance where even that leaves it too large.
+    # and by chance where even that leaves it too large. Pairs across parts are left to _pairs_across.
     after = lambda i: F.element_at("sketches", ((F.col("sketch") + i) % SKETCHES + 1).cast("int"))
     large = met.where(F.col("count") > BLOCK).select("node", "sketch", "block").join(texts.select("node", "sketches"), "node")
     large = large.select("node", "sketch", F.xxhash64("block", after(1), after(2)).alias("block"))
@@ -279,7 +279,7 @@ def _pairs_across(texts: DataFrame, met: DataFrame, classes: DataFrame) -> DataF
     """
     labels = texts.select("node").join(classes, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     # The only pair of a bucket of two is among the strongest.
-    met = met.where((F.col("count") > 2) & (F.col("count") <= BLOCK)).select("node", "block").join(labels, "node")
+    met = met.where("count > 2").select("node", "block").join(labels, "node")
     sizes = met.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block")
     sizes = sizes.agg(F.sum("n").alias("texts"), F.max("n").alias("most"), F.max(F.struct("n", "component")).alias("largest")).where("texts > most")
     parts = lambda n: F.ceil(n / (BLOCK // 2))

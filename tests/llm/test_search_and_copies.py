@@ -93,7 +93,7 @@ def test_a_pair_at_the_least_similarity_is_a_near_copy(spark):
     assert {r.class_id for r in near_copy_classes(documents(spark, {1: one, 2: other})).collect()} == {1}
 
 
-@pytest.mark.parametrize("block", [near_copies.BLOCK])
+@pytest.mark.parametrize("block", [near_copies.BLOCK, 8])
 def test_every_copy_is_found_among_texts_that_look_as_similar(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
     found = {r.doc_id: r.class_id for r in near_copy_classes(documents(spark, shuffled_texts())).collect()}
