@@ -3,7 +3,9 @@
 A gear hash rolls over the bytes of every text and ends a chunk wherever its high bits are
 zero. Since the hash sees only the last 32 bytes, an insertion moves no chunk border but the
 nearest ones, and a passage copied into another text is cut there as it was before. Chunks
-are compared by digest; neighbouring chunks that occur elsewhere form a repeated passage.
+are compared by digest. Where neighbouring chunks occur elsewhere, stretches of them as long
+as a passage are compared as a whole, so every passage is made of stretches that another
+document holds in one piece.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dumpling.llm.storage import stored
 from dumpling.llm.textblocks import BYTE_CODES, mix, slices, text_bytes
 from dumpling.session import ship_package
 
@@ -63,6 +66,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         characters = np.concatenate([[0], np.cumsum(~_INSIDE[data])])
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").take(pa.array(rows)),
+            "text": batch.column("text_key").take(pa.array(rows)),
             "start": characters[starts] - characters[offsets[rows]],
             "end": characters[ends] - characters[offsets[rows]],
             "digest": mix(np.add.reduceat(BYTE_CODES[data] * mix(place + np.uint64(1)), starts)).view(np.int64),
@@ -74,22 +78,44 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
 
     Takes ``doc_id`` and ``text``. Returns one row per passage and document: doc_id, start and
     end (characters, end exclusive), first_doc_id (the smallest id of a document that shares its
-    beginning) and cuts (the chunks of it that a document with a smaller id holds already, as
-    start and end). A passage has at least ``least_chars`` characters of whole shared chunks; a
+    beginning) and cuts (the parts of it that a document with a smaller id holds already, as
+    start and end). A passage has at least ``least_chars`` characters of whole chunks in a row
+    that another document holds in the same order; a
     repeat of fifty words has that many, a common line has not. Null and empty texts, and texts
     without an id, have none. Rows with the same id count as one document.
     """
     ship_package(docs.sparkSession)
-    chunks = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_chunks, "doc_id long, start long, end long, digest long")
-    # Should two chunks ever share a digest by chance, they are too short to make a passage.
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = chunks.join(shared, "digest")
-    in_order = Window.partitionBy("doc_id").orderBy("start")
+    texts = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    chunks = texts.mapInArrow(_chunks, "doc_id long, text long, start long, end long, digest long")
+    found = _in_several(chunks).drop("first").dropDuplicates(["doc_id", "text", "start"])
+    found = _numbered(found, Window.partitionBy("doc_id", "text").orderBy("start"))
+    # The shortest stretches that are long enough: one begins with each chunk, and one ends with it.
+    row = Window.partitionBy("doc_id", "text", "passage")
+    ahead, behind = row.orderBy("start").rangeBetween(0, least_chars - 1), row.orderBy("end").rangeBetween(1 - least_chars, 0)
+    stretch = lambda start, end, over: F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.collect_list("digest").over(over)).alias("digest"))
+    both = F.array(stretch(F.col("start"), F.max("end").over(ahead), ahead), stretch(F.min("start").over(behind), F.col("end"), behind))
+    stretches = found.select("doc_id", "text", both.alias("both")).select("doc_id", "text", F.inline("both")).where(F.col("end") - F.col("start") >= least_chars)
+    found = _in_several(stored(stretches, "stretches"))
+    # Stretches overlap; each cut begins where the one before it ends.
+    in_order = Window.partitionBy("doc_id", "text").orderBy("start", "end")
+    held = F.col("first") < F.col("doc_id")
+    begin = F.greatest("start", F.max(F.when(held, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    found = _numbered(found.withColumn("begin", begin), in_order)
+    cuts = F.collect_list(F.when(held & (F.col("begin") < F.col("end")), F.struct(F.col("begin").alias("start"), "end")))
+    passages = found.groupBy("doc_id", "text", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first", "start").alias("first_doc_id"), F.sort_array(cuts).alias("cuts"))
+    return passages.drop("text", "passage")
+
+
+def _in_several(pieces: DataFrame) -> DataFrame:
+    """The pieces whose digest occurs in more than one document, with the smallest id of these as ``first``."""
+    shared = pieces.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return pieces.join(shared.drop("last"), "digest")
+
+
+def _numbered(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Number the passages of each text: pieces that touch or overlap belong to one."""
     opens = F.coalesce(F.lag("end").over(in_order) < F.col("start"), F.lit(True)).cast("int")
-    found = found.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    cuts = F.collect_list(F.when(F.col("first") < F.col("doc_id"), F.struct("start", "end")))
-    passages = found.groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first", "start").alias("first_doc_id"), F.sort_array(cuts).alias("cuts"))
-    return passages.where(F.col("end") - F.col("start") >= least_chars).drop("passage")
+    return pieces.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
 
 
 def drop_repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:

@@ -113,6 +113,15 @@ def test_repeated_passage_is_found_wherever_it_stands(spark):
     assert cut == {**texts, 4: texts[4].replace(found[4], "")}
 
 
+def test_phrases_from_different_documents_make_no_passage(spark):
+    words = prose(700, 60).split()
+    phrases = [" ".join(words[i : i + 15]) for i in range(0, 46, 5)]  # each too short for a passage; together they hold all words
+    texts = {i: f"{prose(i, 30)} {phrase} {prose(50 + i, 30)}" for i, phrase in enumerate(phrases)}
+    assert repeated_passages(documents(spark, {**texts, 100: " ".join(words)}), 150).count() == 0
+    twice = documents(spark, {**texts, 100: " ".join(words), 101: " ".join(words), 102: None})
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(twice.union(twice), 150).collect()} == {(100, 100), (101, 100)}
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark):
     rows = [(prose(i, 200), prose(i, 150) + " " + prose(1000 + i, 50), prose(2000 + i, 200)) for i in range(20)] + [("", "", ""), (None, "", "a"), ("short", "short", "b")]
     df = spark.createDataFrame(rows, "one string, edited string, other string")
