@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dumpling.llm.exact_search import top_matches
 from dumpling.llm.language import identify_language, train_language_model
+from dumpling.llm.lexical_search import ranked_matches
 from dumpling.llm.mixing import mix_sources
 from dumpling.llm.near_copies import near_copy_classes
 from dumpling.llm.packing import default_ranks, pack_documents
@@ -82,3 +83,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs, labels.where(fold("doc_id", 3) != 1))
     found = score_toxicity(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= GOOD).cast("int").alias("predicted"))
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return ranked_matches(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
