@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from dumpling.plans import analytics as A
 from dumpling.plans import audits as U
+from dumpling.plans import dump_workbooks as W
 from dumpling.plans import estimates as E
+from dumpling.plans import expertise as K
 from dumpling.plans import export as X
 from dumpling.plans import members as M
 from dumpling.plans import report as R
+from dumpling.plans import retention as T
+from dumpling.plans import threads as H
 from dumpling.operators.relations import attach_comments, attach_vote_counts, count_children, keys, lookup, nest_comments, restrict
 from dumpling.session import scratch_path
 from dumpling.sources import dumps as D
@@ -319,6 +323,13 @@ def dump_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return D.dump_file_summary(_lines(spark, folder))
 
 
+def dump_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every dump file as a workbook, and return the rows read back from them."""
+    target = scratch_path(spark, "dump-workbooks")
+    written, _ = W.write_dump_workbooks(_lines(spark, folder), target)
+    return W.read_dump_workbooks(written, target)
+
+
 def dump_ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     return D.ingest_dump(_lines(spark, folder), "posts").table
 
@@ -468,3 +479,42 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def first_n(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 post rows in dump order."""
     return A.first_n_posts(_t(spark, folder, "forum_posts"), n=100)
+
+
+# Members and their answers ---------------------------------------------------------------
+
+def member_answer_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Members by who answers whom: answering people who rank high counts more."""
+    return K.member_answer_rank(_t(spark, folder, "forum_posts"))
+
+
+def tag_top_answerers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten members with the most up votes on their answers, for every tag."""
+    f = _forum(spark, folder)
+    return K.tag_top_answerers(f.posts, f.votes)
+
+
+def question_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Five members to ask about each open question without an answer."""
+    f = _forum(spark, folder)
+    return K.question_routing(f.posts, f.votes)
+
+
+def member_reputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose declared reputation disagrees with the votes on their posts."""
+    f = _forum(spark, folder)
+    return K.member_reputation_audit(f.users, f.posts, f.votes)
+
+
+def member_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members of each joining month were active in it and in the months after."""
+    f = _forum(spark, folder)
+    return T.member_retention(f.users, f.posts, f.comments)
+
+
+def answer_threads_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question's answers and comments as one JSON cell; those too long for a spreadsheet are listed beside the table."""
+    f = _forum(spark, folder)
+    target = scratch_path(spark, "threads")
+    H.write_threads(H.answer_threads_json(f.posts, f.comments), target)
+    return spark.read.parquet(target)

@@ -1,8 +1,8 @@
 """Jobs over raw dump files: scans, schema discovery, checks, previews and typed loads.
 
-All of them read ``(File, LineNo, Line)`` rows and go through the chunked parser
-in :mod:`dumpling.sources.xmlchunks`. Files are filtered by path before parsing,
-so a job over Posts files never lexes the others.
+All of them read ``(File, LineNo, Line)`` rows, from a table or with
+:func:`dumpling.sources.xmlrecords.read_lines` from files. Files are filtered by path before
+parsing, so a job over Posts files never reads the others.
 """
 
 from __future__ import annotations
@@ -14,21 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpling.functions.columns import optional_long, strict_long
-from dumpling.session import positive_int
-from dumpling.sources.xmlchunks import DEFAULT_CHUNK_LINES, DEFAULT_FOLD, DEFAULT_LOOKAHEAD, Match, lex_chunks, parse_dump
+from dumpling.session import materialize, positive_int
+from dumpling.sources.xmlrecords import BLOCK_LINES, count_tags, find_records
 
 log = logging.getLogger(__name__)
 
 ROW_FILES = ("/Posts.xml", "/Comments.xml", "/Votes.xml", "/Users.xml")
 
 
-@dataclass(frozen=True)
-class ChunkSize:
-    lines: int = DEFAULT_CHUNK_LINES
-    lookahead: int = DEFAULT_LOOKAHEAD
-    fold: int = DEFAULT_FOLD
-
-
 def files_ending(lines: DataFrame, *suffixes: str) -> DataFrame:
     cond = F.lit(False)
     for s in suffixes:
@@ -63,46 +56,42 @@ def fields(attrs_col="Attrs", children_col="Children") -> F.Column:
     return F.transform(names, lambda name: F.struct(name.alias("k"), last(name).alias("v")))
 
 
-def _parse(lines: DataFrame, match: Match, size: ChunkSize):
-    return parse_dump(lines, match, size.lines, size.lookahead, fold=size.fold)
-
-
-def xml_row_scan(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_row_scan(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every element named exactly ``row`` of well-formed files: ``File, Pos, Attributes``."""
-    parsed = _parse(lines, Match(exact="row"), size)
-    return parsed.good_elements.select("File", "Pos", F.map_from_entries("Attrs").alias("Attributes"))
+    parsed = find_records(lines, "row", block_lines=block_lines)
+    return parsed.read().select("File", "Pos", F.map_from_entries("Attrs").alias("Attributes"))
 
 
-def xml_tag_scan(lines: DataFrame, tag: str = "record", size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_tag_scan(lines: DataFrame, tag: str = "record", block_lines: int = BLOCK_LINES) -> DataFrame:
     """Elements whose local name is ``tag``, at any depth, with attributes and child texts merged."""
-    parsed = _parse(lines, Match(local=tag), size)
-    return parsed.good_elements.select("File", "Pos", F.map_from_entries(fields()).alias("Fields"))
+    parsed = find_records(lines, tag, exact=False, block_lines=block_lines)
+    return parsed.read().select("File", "Pos", F.map_from_entries(fields()).alias("Fields"))
 
 
-def xml_namespace_scan(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_namespace_scan(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Feed entries read by local name, prefixes ignored on elements and attributes."""
     feeds = files_ending(lines, "/feed.xml")
-    parsed = _parse(feeds, Match(local="entry"), size)
-    return parsed.good_elements.select(
+    parsed = find_records(feeds, "entry", exact=False, block_lines=block_lines)
+    return parsed.read().select(
         "File", "Pos", attr_local("id").alias("EntryId"), attr_local("kind").alias("Kind"),
         child("title").alias("Title"), child("when").alias("When"),
     )
 
 
-def xml_child_flatten(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_child_flatten(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Export records whose fields are child elements, as fixed text columns."""
     exports = files_ending(lines, "/export.xml")
-    parsed = _parse(exports, Match(exact="record"), size)
-    return parsed.good_elements.select(
+    parsed = find_records(exports, "record", block_lines=block_lines)
+    return parsed.read().select(
         "File", "Pos", attr("id").alias("RecordId"), attr("kind").alias("Kind"),
         child("title").alias("Title"), child("tag").alias("Tag"), child("body").alias("Body"),
     )
 
 
-def schema_union(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def schema_union(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Attribute names of each file's ``row`` records in first-seen order, with how many records use each."""
-    parsed = _parse(lines, Match(exact="row"), size)
-    names = parsed.good_elements.select("File", "Pos", F.posexplode("Attrs").alias("i", "a"))
+    parsed = find_records(lines, "row", block_lines=block_lines)
+    names = parsed.read().select("File", "Pos", F.posexplode("Attrs").alias("i", "a"))
     per = names.groupBy("File", F.col("a.k").alias("Name")).agg(
         F.min(F.struct("Pos", "i")).alias("first"), F.count(F.lit(1)).alias("Rows")
     )
@@ -111,15 +100,15 @@ def schema_union(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
     return per.select("File", F.row_number().over(w).cast("int").alias("ColumnNo"), "Name", "Rows")
 
 
-def xml_malformed_check(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_malformed_check(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Files that are not well-formed XML with the line of their first error."""
-    parsed = _parse(lines, Match(exact="row"), size)
+    parsed = find_records(lines, "row", block_lines=block_lines)
     return parsed.errors.select("File", "FirstBadLine")
 
 
-def require_well_formed(lines: DataFrame, accept_partial: bool = False, size: ChunkSize = ChunkSize()) -> DataFrame:
+def require_well_formed(lines: DataFrame, accept_partial: bool = False, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Raise when any file is malformed, unless ``accept_partial``; returns the malformed list."""
-    bad = xml_malformed_check(lines, size)
+    bad = xml_malformed_check(lines, block_lines)
     if not accept_partial:
         first = bad.orderBy("File").limit(20).collect()
         if first:
@@ -130,52 +119,45 @@ def require_well_formed(lines: DataFrame, accept_partial: bool = False, size: Ch
     return bad
 
 
-def tag_profile(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def tag_profile(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Start and self-closing tags per file and name as written, counted as far as the text goes."""
-    chunks = lex_chunks(lines.select("File", "LineNo", "Line"), size.lines, size.lookahead)
-    per = chunks.select("File", F.explode("Counts").alias("Tag", "n"))
-    return per.groupBy("File", "Tag").agg(F.sum("n").cast("long").alias("Elements"))
+    return count_tags(find_records(lines, block_lines=block_lines)).withColumnRenamed("n", "Elements")
 
 
-def cast_required_int(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def cast_required_int(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Check every ``row`` Id attribute of the row-based files as a signed 64-bit integer."""
-    parsed = _parse(files_ending(lines, *ROW_FILES), Match(exact="row"), size)
-    out = parsed.good_elements.select("File", "Pos", attr("Id").alias("IdText"))
+    parsed = find_records(files_ending(lines, *ROW_FILES), "row", block_lines=block_lines)
+    out = parsed.read().select("File", "Pos", attr("Id").alias("IdText"))
     out = out.withColumn("IdValue", strict_long("IdText"))
     return out.withColumn("Valid", F.col("IdValue").isNotNull())
 
 
-def cast_optional_int(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def cast_optional_int(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Optional member references: OwnerUserId of Posts rows and UserId of Comments rows."""
-    parsed = _parse(files_ending(lines, "/Posts.xml", "/Comments.xml"), Match(exact="row"), size)
+    parsed = find_records(files_ending(lines, "/Posts.xml", "/Comments.xml"), "row", block_lines=block_lines)
     ref = F.when(F.col("File").endswith("/Posts.xml"), attr("OwnerUserId")).otherwise(attr("UserId"))
-    out = parsed.good_elements.select("File", "Pos", ref.alias("RefText"))
+    out = parsed.read().select("File", "Pos", ref.alias("RefText"))
     out = out.withColumn("RefValue", optional_long("RefText"))
     invalid = F.col("RefText").isNotNull() & (F.col("RefText") != "") & F.col("RefValue").isNull()
     return out.withColumn("Valid", ~invalid)
 
 
-def xml_preview(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
+def xml_preview(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
     """The cells of :func:`preview_cells`, with '' where a record lacks the field."""
-    return preview_cells(lines, n, tag, size).withColumn("Value", F.coalesce("Value", F.lit("")))
+    return preview_cells(lines, n, tag, block_lines).withColumn("Value", F.coalesce("Value", F.lit("")))
 
 
-def preview_cells(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
+def preview_cells(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
     """The first ``min(n, records)`` records of each file as ``(File, Pos, ColumnNo, Column, Value)`` cells.
 
     Value is null where the record lacks the field. A file whose first error comes before its n-th record ends gives no rows;
     :func:`files_without_records` lists the files that have none.
     """
     n = positive_int(n, "N")
-    parsed = _parse(lines, Match(local=tag), size)
-    recs = parsed.elements.where(F.col("Pos") <= n)
-    last = recs.groupBy("File").agg(F.max(F.struct("Pos", "EndLine", "EndCol")).alias("last"))
-    err = parsed.errors
-    ok = last.join(err, "File", "left").where(
-        F.col("Line").isNull()
-        | ((F.col("last.Pos") == n) & (F.struct(F.col("last.EndLine"), F.col("last.EndCol")) < F.struct(F.col("Line"), F.col("Col"))))
-    ).select("File")
-    recs = recs.join(ok, "File", "left_semi").select("File", "Pos", fields().alias("f"))
+    parsed = find_records(lines, tag, exact=False, block_lines=block_lines)
+    recs = materialize(parsed.read(damaged=True, first=n).select("File", "Pos", fields().alias("f")))
+    too_early = parsed.errors.select("File").join(recs.where(F.col("Pos") == n).select("File"), "File", "left_anti")
+    recs = recs.join(too_early, "File", "left_anti")
     cells = recs.select("File", "Pos", F.posexplode("f").alias("i", "e"))
     cols = cells.groupBy("File", F.col("e.k").alias("Column")).agg(F.min(F.struct("Pos", "i")).alias("first"))
     w = Window.partitionBy("File").orderBy("first")
@@ -184,24 +166,21 @@ def preview_cells(lines: DataFrame, n=5, tag: str = "row", size: ChunkSize = Chu
     return grid.select("File", "Pos", "ColumnNo", "Column", F.try_element_at("m", F.col("Column")).alias("Value"))
 
 
-def files_without_records(lines: DataFrame, tag: str = "row", size: ChunkSize = ChunkSize()) -> DataFrame:
+def files_without_records(lines: DataFrame, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every ``File`` that holds no element of the tag."""
-    chunks = lex_chunks(lines.select("File", "LineNo", "Line"), size.lines, size.lookahead)
-    per = chunks.select("File", F.explode("Counts").alias("Tag", "n")).where(F.regexp_replace("Tag", r"^.*:", "") == tag)
+    per = count_tags(find_records(lines, tag, block_lines=block_lines)).where(F.regexp_replace("Tag", r"^.*:", "") == tag)
     return lines.select("File").distinct().join(per.select("File").distinct(), "File", "left_anti")
 
 
-def dump_file_summary(lines: DataFrame, size: ChunkSize = ChunkSize()) -> DataFrame:
+def dump_file_summary(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Lines, characters, ``row`` tags and well-formedness of each file."""
     basic = lines.groupBy("File").agg(
         F.count(F.lit(1)).alias("Lines"),
         (F.sum(F.length("Line")) + F.count(F.lit(1)) - 1).cast("long").alias("Chars"),
     )
-    chunks = lex_chunks(lines.select("File", "LineNo", "Line"), size.lines, size.lookahead)
-    rows = chunks.select("File", F.coalesce(F.element_at("Counts", F.lit("row")), F.lit(0)).alias("n")).groupBy("File").agg(
-        F.sum("n").cast("long").alias("RowRecords")
-    )
-    bad = xml_malformed_check(lines, size).select("File", F.lit(False).alias("_bad"))
+    parsed = find_records(lines, block_lines=block_lines)
+    rows = count_tags(parsed).where("Tag = 'row'").select("File", F.col("n").alias("RowRecords"))
+    bad = parsed.errors.select("File", F.lit(False).alias("_bad"))
     out = basic.join(rows, "File", "left").join(bad, "File", "left")
     return out.select(
         "File", "Lines", "Chars", F.coalesce("RowRecords", F.lit(0)).cast("long").alias("RowRecords"),
@@ -255,15 +234,15 @@ class Ingested:
     malformed: DataFrame  # File, FirstBadLine
 
 
-def ingest_dump(lines: DataFrame, kind: str, size: ChunkSize = ChunkSize()) -> Ingested:
+def ingest_dump(lines: DataFrame, kind: str, block_lines: int = BLOCK_LINES) -> Ingested:
     """Load one kind of row file into a typed table; bad keys go to quarantine, malformed files load nothing."""
     spec = INGEST[kind]
     files = files_ending(lines, spec["suffix"])
-    parsed = _parse(files, Match(exact="row"), size)
-    rows = parsed.good_elements
+    parsed = find_records(files, "row", block_lines=block_lines)
+    rows = parsed.read()
     for name in spec["skip_without"]:
         rows = rows.where(attr(name).isNotNull())
-    typed = rows.select("File", "Pos", F.col("Line").alias("LineNo"), "Attrs")
+    typed = rows.select("File", "Pos", "LineNo", "Attrs")
     problems = []
     for name in spec["required"]:
         typed = typed.withColumn(name, strict_long(attr(name)))

@@ -1,4 +1,4 @@
-"""Tables written as dump lines and loaded back through the chunked parser come back unchanged."""
+"""Tables written as dump lines and loaded back through blocks come back unchanged."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def test_comments_round_trip(spark, data_dir):
     comments = spark.read.parquet(f"{data_dir}/sf0.01/forum_comments.parquet").dropDuplicates(["Id"])
     text = comments.withColumn("CreationDate", F.date_format("CreationDate", "yyyy-MM-dd'T'HH:mm:ss.SSS"))
     lines = as_dump_lines(text, "site-1/Comments.xml", "comments", ["Id", "PostId", "Score", "Text", "CreationDate", "UserId"])
-    res = D.ingest_dump(lines, "comments", D.ChunkSize(500, 16))
+    res = D.ingest_dump(lines, "comments", 500)
     assert res.malformed.count() == 0 and res.quarantine.count() == 0
     got = sorted((r["Id"], r["PostId"], r["Text"], r["UserId"]) for r in res.table.collect())
     want = sorted((r["Id"], r["PostId"], r["Text"], r["UserId"]) for r in comments.collect())
@@ -39,7 +39,7 @@ def test_comments_round_trip(spark, data_dir):
 def test_votes_round_trip_and_positions(spark, data_dir):
     votes = spark.read.parquet(f"{data_dir}/sf0.01/forum_votes.parquet").dropDuplicates(["Id"])
     lines = as_dump_lines(votes, "site-1/Votes.xml", "votes", ["Id", "PostId", "VoteTypeId"])
-    scan = D.xml_row_scan(lines, D.ChunkSize(333, 5))
+    scan = D.xml_row_scan(lines, 333)
     got = [(r["Pos"], int(r["Attributes"]["Id"])) for r in scan.orderBy("Pos").collect()]
     ids = sorted(r["Id"] for r in votes.select("Id").collect())
     assert got == [(i + 1, v) for i, v in enumerate(ids)]

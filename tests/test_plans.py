@@ -3,7 +3,7 @@
 import re
 
 from dumpling.plans import report as R
-from dumpling.sources import xmlchunks as XC
+from dumpling.sources.xmlrecords import find_records
 from dumpling.sources.tables import Forum
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas")
@@ -44,9 +44,7 @@ def test_semi_joins_sit_below_the_child_aggregates(spark, data_dir):
 def test_one_large_file_is_parsed_by_many_tasks(spark):
     rows = [("big/Votes.xml", 1, "<votes>")] + [("big/Votes.xml", i, f'<row Id="{i}"/>') for i in range(2, 2001)] + [("big/Votes.xml", 2001, "</votes>")]
     lines = spark.createDataFrame(rows, "File string, LineNo long, Line string")
-    keyed = XC.chunk_lines(lines, 100, 4)
-    assert keyed.select("Chunk").distinct().count() == 21
-    parsed = XC.parse_dump(lines, XC.Match(exact="row"), chunk=100, lookahead=4)
-    assert parsed.errors.count() == 0
-    assert parsed.elements.count() == 1999
-    assert parsed.elements.select("Pos").distinct().count() == 1999
+    records = find_records(lines, block_lines=100)
+    assert records.blocks.count() == 22  # the beginning, and one for every hundred lines
+    assert records.errors.count() == 0
+    assert sorted(r.Pos for r in records.read().select("Pos").collect()) == list(range(1, 2000))

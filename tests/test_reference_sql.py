@@ -22,7 +22,7 @@ def test_query_matches_reference_sql(spark, data_dir, scale, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["votes_per_day", "join_audit", "duplicate_ids", "users_latest", "tag_activity", "tag_daily_activity", "score_audit", "aligned_subset", "stage_counts"])
+@pytest.mark.parametrize("name", ["votes_per_day", "join_audit", "duplicate_ids", "users_latest", "tag_activity", "tag_daily_activity", "score_audit", "aligned_subset", "stage_counts", "tag_top_answerers", "question_routing", "member_reputation_audit", "member_retention"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/../odd" if os.path.isdir(f"{data_dir}/../odd") else f"{data_dir}/odd"
     folder = os.path.normpath(folder)

@@ -1,4 +1,4 @@
-"""The chunked dump parser against a whole-file parse, plus hand-made edge cases."""
+"""Records read in blocks against a whole-file parse, plus hand-made edge cases."""
 
 from xml.parsers import expat
 
@@ -32,7 +32,7 @@ def whole_file(text: str, tag: str = "row"):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-@pytest.mark.parametrize("size", [D.ChunkSize(20_000, 256), D.ChunkSize(7, 3, 2), D.ChunkSize(2, 1, 3)])
+@pytest.mark.parametrize("size", [20_000, 7, 2])
 def test_row_scan_and_errors_match_whole_file_parse(spark, data_dir, scale, size):
     path = f"{data_dir}/{scale}/dump_lines.parquet"
     lines = spark.read.parquet(path)
@@ -55,7 +55,7 @@ def test_row_scan_and_errors_match_whole_file_parse(spark, data_dir, scale, size
 
 def test_two_records_on_a_line_entities_and_quotes(spark):
     text = '<?xml version="1.0"?>\n<posts>\n  <row Id="1" T="a &amp;lt; b&#xA;c"/><row Id=\'2\' E=""/>\n</posts>'
-    out = D.xml_row_scan(lines_df(spark, {"s/Posts.xml": text}), D.ChunkSize(1, 1)).orderBy("Pos").collect()
+    out = D.xml_row_scan(lines_df(spark, {"s/Posts.xml": text}), 1).orderBy("Pos").collect()
     assert [(r["Pos"], dict(r["Attributes"])) for r in out] == [(1, {"Id": "1", "T": "a &lt; b\nc"}), (2, {"Id": "2", "E": ""})]
 
 
@@ -71,50 +71,63 @@ def test_two_records_on_a_line_entities_and_quotes(spark):
     ],
 )
 def test_first_bad_line(spark, text, line):
-    for size in (D.ChunkSize(1, 1), D.ChunkSize(2, 1), D.ChunkSize(100, 10)):
+    for size in (1, 2, 100):
         got = D.xml_malformed_check(lines_df(spark, {"f.xml": text}), size).collect()
         assert [(r["File"], r["FirstBadLine"]) for r in got] == [("f.xml", line)]
 
 
-# Made-up damaged texts: a tag spanning lines whose damage sits past the chunk that opens it.
+# Made-up damaged texts: a tag spanning lines whose damage sits past the block that opens it.
 SPANNING_DAMAGE = [
     ('<?xml version="1.0"?>\n<root>\n  <row />\n  <row />\n  <row\n    Id="&#xA;a"\n'
      '    PostId="a"a" Text="&amp;"/>\n  <row Id="aaaaaa"/>\n  <row Id="a<"/>\n</root>', 7),
     ('<?xml version="1.0"?>\n<root>\n  <row />\n  <row\n    />\n  <row\n    B="&#xA;\n'
      '    " x:y="b"\'" Id="&amp;"/>\n</root>', 8),
-    ("<a>\n<row/>text &\n<row/>\n</a>", 2),  # bare ampersand at the end of a chunk's last line
+    ("<a>\n<row/>text &\n<row/>\n</a>", 2),  # bare ampersand at the end of a block's last line
 ]
 
 
 @pytest.mark.parametrize("text,line", SPANNING_DAMAGE)
-def test_damage_inside_a_tag_that_crosses_chunks(spark, text, line):
+def test_damage_inside_a_tag_that_crosses_blocks(spark, text, line):
     assert whole_file(text)[1] == line
     lines = lines_df(spark, {"f.xml": text})
-    # A chunk sees at most min(chunk, lookahead) lines past its end; these reach the damage.
-    for size in (D.ChunkSize(2, 2), D.ChunkSize(2, 3), D.ChunkSize(3, 3, 1), D.ChunkSize(100, 10)):
+    for size in (1, 2, 3, 100):
         assert [r["FirstBadLine"] for r in D.xml_malformed_check(lines, size).collect()] == [line]
         assert D.xml_row_scan(lines, size).count() == 0
-    # One line of lookahead cannot reach it: the answer is exact or the load is refused.
-    try:
-        got = [r["FirstBadLine"] for r in D.xml_malformed_check(lines, D.ChunkSize(1, 1)).collect()]
-    except Exception as e:
-        assert "lookahead" in str(e)
-    else:
-        assert got == [line]
 
 
-def test_tag_longer_than_the_lookahead_is_refused(spark):
-    text = "<a>\n<row\n x='1'\n y='2'\n z='3'/>\n<row/>\n</a>"
-    lines = lines_df(spark, {"f.xml": text})
-    with pytest.raises(Exception, match="lookahead"):
-        D.xml_row_scan(lines, D.ChunkSize(1, 1)).collect()
-    got = D.xml_row_scan(lines, D.ChunkSize(3, 3)).orderBy("Pos").collect()
-    assert [dict(r["Attributes"]) for r in got] == [{"x": "1", "y": "2", "z": "3"}, {}]
+def test_one_record_far_longer_than_a_block(spark):
+    text = "<a>\n<row\n x='1'\n" + "\n" * 500 + " z='3'/>\n<row/>\n</a>"
+    lines = lines_df(spark, {"f.xml": text, "g.xml": "<a>\n<row/>\n</a>"})
+    for size in (1, 3, 10_000):
+        got = D.xml_row_scan(lines, size).orderBy("File", "Pos").collect()
+        assert [(r["File"], dict(r["Attributes"])) for r in got] == [("f.xml", {"x": "1", "z": "3"}), ("f.xml", {}), ("g.xml", {})]
+
+
+def test_declared_entities_hold_for_all_blocks(spark):
+    text = '<!DOCTYPE a [<!ENTITY e "value">]>\n<a>\n<row x="1"/>\n<row x="&e;"/>\n</a>'
+    for size in (1, 100):
+        got = D.xml_row_scan(lines_df(spark, {"f.xml": text}), size).orderBy("Pos").collect()
+        assert [r["Attributes"]["x"] for r in got] == ["1", "value"]
+
+
+def test_comments_across_blocks_hide_their_tags(spark):
+    text = "<a>\n<row/>\n<!--\n<row/>\n<row/>\n-->\n<row b=1/>\n<![CDATA[\n<row/>\n]]>\n</a>"
+    fine = text.replace("b=1", "b='1'")
+    for size in (1, 2, 100):
+        lines = lines_df(spark, {"bad.xml": text, "fine.xml": fine})
+        assert sorted(map(tuple, D.tag_profile(lines, size).collect())) == [(f, t, n) for f in ("bad.xml", "fine.xml") for t, n in (("a", 1), ("row", 2))]
+        assert [tuple(r) for r in D.xml_malformed_check(lines, size).collect()] == [("bad.xml", 7)]
+        assert D.xml_row_scan(lines, size).count() == 2
+
+
+def test_a_carriage_return_is_no_line(spark):
+    text = "<a>\n<row b='1\r2'/>\n<row b='&'/>\n</a>"
+    assert [r["FirstBadLine"] for r in D.xml_malformed_check(lines_df(spark, {"f.xml": text})).collect()] == [3]
 
 
 def test_well_formed_files_give_no_error_rows(spark):
     text = "<?xml version='1.0'?>\n<!-- a <comment> -->\n<a>\n<row x='1'\n   y='2'/>\n<![CDATA[ <not a tag> ]]>\n</a>\n"
-    for size in (D.ChunkSize(1, 2), D.ChunkSize(3, 2)):
+    for size in (1, 3):
         lines = lines_df(spark, {"f.xml": text})
         assert D.xml_malformed_check(lines, size).count() == 0
         assert [dict(r["Attributes"]) for r in D.xml_row_scan(lines, size).collect()] == [{"x": "1", "y": "2"}]
@@ -122,7 +135,7 @@ def test_well_formed_files_give_no_error_rows(spark):
 
 def test_nested_rows_are_separate_records_in_start_order(spark):
     text = "<r>\n<row Id='1'>\n<row Id='2'/>\n</row>\n</r>"
-    out = D.xml_row_scan(lines_df(spark, {"f.xml": text}), D.ChunkSize(2, 3)).orderBy("Pos").collect()
+    out = D.xml_row_scan(lines_df(spark, {"f.xml": text}), 2).orderBy("Pos").collect()
     assert [(r["Pos"], r["Attributes"]["Id"]) for r in out] == [(1, "1"), (2, "2")]
 
 
@@ -131,7 +144,7 @@ def test_child_flatten_rules(spark):
         "<export>\n<record id='1' kind='k'>\n<title>  t  </title>\n<tag>a</tag>\n<tag>b</tag>\n"
         "<body> lead <g>x</g> tail</body>\n</record>\n<record id='2'><title/></record>\n</export>"
     )
-    out = D.xml_child_flatten(lines_df(spark, {"s/export.xml": text}), D.ChunkSize(4, 4)).orderBy("Pos").collect()
+    out = D.xml_child_flatten(lines_df(spark, {"s/export.xml": text}), 4).orderBy("Pos").collect()
     assert [tuple(r) for r in out] == [
         ("s/export.xml", 1, "1", "k", "t", "b", "lead"),
         ("s/export.xml", 2, "2", None, "", None, None),

@@ -1,4 +1,4 @@
-"""Property: the chunked parse equals a whole-file parse for any document and chunk size."""
+"""Property: reading in blocks equals a whole-file parse for any document and block size."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -38,18 +38,12 @@ def documents(draw):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
-@given(text=documents(), chunk=st.integers(1, 6), lookahead=st.integers(1, 6), fold=st.integers(1, 4))
-def test_chunked_parse_equals_whole_file(spark, text, chunk, lookahead, fold):
+@given(text=documents(), size=st.integers(1, 6))
+def test_reading_in_blocks_equals_whole_file(spark, text, size):
     lines = lines_df(spark, {"f.xml": text})
-    size = D.ChunkSize(chunk, lookahead, fold)
     recs, bad = whole_file(text)
-    try:
-        got_bad = [r["FirstBadLine"] for r in D.xml_malformed_check(lines, size).collect()]
-        got = {r["Pos"]: dict(r["Attributes"]) for r in D.xml_row_scan(lines, size).collect()}
-    except Exception as e:
-        # A record longer than the lookahead is refused, never parsed wrong.
-        assert "lookahead" in str(e) or "chunk" in str(e)
-        return
+    got_bad = [r["FirstBadLine"] for r in D.xml_malformed_check(lines, size).collect()]
+    got = {r["Pos"]: dict(r["Attributes"]) for r in D.xml_row_scan(lines, size).collect()}
     if bad is None:
         assert got_bad == []
         assert got == {i + 1: r for i, r in enumerate(recs)}
