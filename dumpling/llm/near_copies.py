@@ -11,7 +11,9 @@ classes, then all others that look similar enough and still lie in different cla
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -152,25 +154,83 @@ def _pair_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _pair_strays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of a stray and another text of its block that look similar enough and lie in different classes."""
+MEMBER = "block long, node long, component long, sketch int, stray boolean, minima binary, sketches array<long>"
+
+
+def _stray_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of all pairs of a stray and another text of its block that look similar enough and lie in different classes.
+
+    Comes with how alike they look. A pair that meets in several buckets is only given in that of the first sketch it agrees on.
+    """
+    blocks, classes, stray, sketch = (table.column(name).to_numpy() for name in ("block", "component", "stray", "sketch"))
+    minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint16).reshape(-1, BINS)
+    sketches = table.column("sketches").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    borders = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
+    for start, end in pairwise(borders):
+        strays, others = (start + np.flatnonzero(stray[start:end] == kind) for kind in (True, False))
+        before = slice(0, sketch[start])
+        for i in range(0, len(strays), 64):  # bounds the memory of a comparison
+            some = strays[i : i + 64]
+            alike = _likeness(minima[some][:, None], minima[others][None])
+            near = (alike >= LEAST_LIKENESS) & (classes[some][:, None] != classes[others][None])
+            near &= ~(sketches[some][:, None, before] == sketches[others][None, :, before]).any(-1)
+            one, other = np.nonzero(near)
+            yield some[one], others[other], alike[one, other]
+
+
+def _with_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those rows that are part of any pair."""
     for table in complete_groups(batches, "block"):
-        blocks, nodes, classes, stray = (table.column(name).to_numpy() for name in ("block", "node", "component", "stray"))
-        minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint16).reshape(-1, BINS)
-        borders = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
-        a, b = [nodes[:0]], [nodes[:0]]
-        for start, end in zip(borders[:-1], borders[1:], strict=True):
-            strays, others = (start + np.flatnonzero(stray[start:end] == kind) for kind in (True, False))
-            for i in range(0, len(strays), 64):  # bounds the memory of a comparison
-                some = strays[i : i + 64]
-                near = _likeness(minima[some][:, None], minima[others][None]) >= LEAST_LIKENESS
-                one, other = np.nonzero(near & (classes[some][:, None] != classes[others][None]))
-                a.append(nodes[some[one]])
-                b.append(nodes[others[other]])
-        a, b = np.concatenate(a), np.concatenate(b)
+        used = np.zeros(len(table), bool)
+        for one, other, _ in _stray_pairs(table):
+            used[one] = used[other] = True
+        yield from table.filter(pa.array(used)).to_batches()
+
+
+def _link_strays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the pairs on their whole texts, the most alike first, and give those that join two classes."""
+    for table in complete_groups(batches, "block"):
+        nodes, classes = table.column("node").to_numpy(), table.column("component").to_numpy()
+        shingles, ranges = shingle_hashes(*word_hashes(*text_bytes(table.column("text").combine_chunks())), SHINGLE_WORDS)
+        told_apart = labelled(shingles, ranges)
+        joined: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while x in joined:
+                x = joined[x]
+            return x
+
+        links = []
+        for one, other, alike in _stray_pairs(table):
+            for i in np.argsort(-alike, kind="stable"):
+                a, b = one[i], other[i]
+                class_a, class_b = root(classes[a]), root(classes[b])
+                if class_a != class_b and near_enough(*(x[ranges[r] : ranges[r + 1]] for r in (a, b) for x in (shingles, told_apart))):
+                    joined[class_a] = class_b
+                    links.append((nodes[a], nodes[b]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def near_enough(a: np.ndarray, labelled_a: np.ndarray, b: np.ndarray, labelled_b: np.ndarray, least: float = SIMILARITY) -> bool:
+    """Whether two shingle sequences align to ``least`` or more; each also comes with its repeats told apart.
+
+    The shingles that both hold bound the alignment from above, and a longest rising run of their places
+    from below. Only pairs between the two bounds need to be aligned in full.
+    """
+    _, at_a, at_b = np.intersect1d(labelled_a, labelled_b, assume_unique=True, return_indices=True)
+    enough = lambda shared: shared >= least * (len(a) + len(b) - shared) - 1e-6
+    if not enough(len(at_a)):
+        return False
+    rising: list[int] = []
+    for place in at_b[np.argsort(at_a)].tolist():
+        if not rising or place > rising[-1]:
+            rising.append(place)
+        else:
+            rising[bisect_left(rising, place)] = place
+    return enough(len(rising)) or aligned_similarity(a, b, least) > 0
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that ``a`` and ``b`` share in the same order, as a share of all shingles of both.
 
@@ -211,7 +271,8 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text_a"):
         a, of_a = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_a"))), SHINGLE_WORDS)
         b, of_b = shingle_hashes(*word_hashes(*text_bytes(batch.column("text_b"))), SHINGLE_WORDS)
-        near = [aligned_similarity(a[of_a[i] : of_a[i + 1]], b[of_b[i] : of_b[i + 1]]) > 0 for i in range(batch.num_rows)]
+        sides = ((a, of_a), (labelled(a, of_a), of_a), (b, of_b), (labelled(b, of_b), of_b))
+        near = [near_enough(*(x[of[i] : of[i + 1]] for x, of in sides)) for i in range(batch.num_rows)]
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
@@ -241,8 +302,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     buckets = _buckets(texts)
     pairs = stored(_strongest_pairs(texts, buckets), "pairs")
     classes = connected_components(_aligned_pairs(docs, texts, pairs))
-    others = stored(_pairs_across(texts, buckets, classes).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_aligned_pairs(docs, texts, others))
+    links = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links_across(docs, texts, buckets, classes))
     labels = texts.select("node", "digest", "doc_id").join(connected_components(links), "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
     joined = labels.join(labels.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
@@ -260,7 +320,7 @@ def _strongest_pairs(texts: DataFrame, met: DataFrame) -> DataFrame:
     """The strongest pairs of every bucket; of a large one, those of its parts."""
     blocks = met.where(F.col("count") <= BLOCK).select("node", "block")
     # A larger bucket is divided by the next two sketches, which close copies share as well,
-    # and by chance where even that leaves it too large. Pairs across parts are left to _pairs_across.
+    # and by chance where even that leaves it too large. Pairs across parts are left to _links_across.
     after = lambda i: F.element_at("sketches", ((F.col("sketch") + i) % SKETCHES + 1).cast("int"))
     large = met.where(F.col("count") > BLOCK).select("node", "sketch", "block").join(texts.select("node", "sketches"), "node")
     large = large.select("node", "sketch", F.xxhash64("block", after(1), after(2)).alias("block"))
@@ -271,15 +331,17 @@ def _strongest_pairs(texts: DataFrame, met: DataFrame) -> DataFrame:
     return members.repartition("block").sortWithinPartitions("block").mapInArrow(_pair_up, "a long, b long").distinct()
 
 
-def _pairs_across(texts: DataFrame, met: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every pair of a bucket that looks similar enough and lies in different classes.
+def _links_across(docs: DataFrame, texts: DataFrame, met: DataFrame, classes: DataFrame) -> DataFrame:
+    """Near copies in a bucket that still lie in different classes.
 
     Strays are the texts outside the largest class of their bucket. They are compared with all
-    its texts, part by part, so that a bucket of any size is spread over many tasks.
+    its texts, part by part, so that a bucket of any size is spread over many tasks. Texts come to
+    the parts where they look similar to another, and are aligned there, so that no pair
+    is ever a row of its own unless it links two classes.
     """
     labels = texts.select("node").join(classes, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     # The only pair of a bucket of two is among the strongest.
-    met = met.where("count > 2").select("node", "block").join(labels, "node")
+    met = met.where("count > 2").select("node", "sketch", "block").join(labels, "node")
     sizes = met.groupBy("block", "component").agg(F.count("*").alias("n")).groupBy("block")
     sizes = sizes.agg(F.sum("n").alias("texts"), F.max("n").alias("most"), F.max(F.struct("n", "component")).alias("largest")).where("texts > most")
     parts = lambda n: F.ceil(n / (BLOCK // 2))
@@ -288,17 +350,24 @@ def _pairs_across(texts: DataFrame, met: DataFrame, classes: DataFrame) -> DataF
     def dealt(rows: DataFrame, stray: bool) -> DataFrame:
         own, other = ("stray_parts", "parts") if stray else ("parts", "stray_parts")
         rows = rows.withColumn("own", F.pmod(F.xxhash64("node", "block"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-        return rows.select("node", "component", F.lit(stray).alias("stray"), F.xxhash64("block", *(("own", "other") if stray else ("other", "own"))).alias("block"))
+        return rows.select(F.xxhash64("block", *(("own", "other") if stray else ("other", "own"))).alias("block"), "node", "component", "sketch", F.lit(stray).alias("stray"))
+
+    members = dealt(met.where("component <> largest"), True).union(dealt(met, False)).join(texts.select("node", "minima", "sketches"), "node")
+    members = members.select("block", "node", "component", "sketch", "stray", "minima", "sketches")
+    members = stored(members.repartition("block").sortWithinPartitions("block").mapInArrow(_with_pairs, MEMBER), "strays")
+    members = members.join(_texts_of(docs, texts, members.select("node").distinct()), "node")
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(_link_strays, "a long, b long").distinct()
+
 
-    members = dealt(met.where("component <> largest"), True).union(dealt(met, False)).join(texts.select("node", "minima"), "node")
-    return members.repartition("block").sortWithinPartitions("block").mapInArrow(_pair_strays, "a long, b long").distinct()
+def _texts_of(docs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text of the given nodes."""
+    chosen = texts.select("node", "digest", "doc_id").join(nodes, "node")
+    return docs.join(chosen, (docs.digest == chosen.digest) & docs.doc_id.eqNullSafe(chosen.doc_id)).select("node", "text").dropDuplicates(["node"])
 
 
 def _aligned_pairs(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs of nodes whose whole texts align."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = texts.select("node", "digest", "doc_id").join(used, "node")
-    chosen = docs.join(chosen, (docs.digest == chosen.digest) & docs.doc_id.eqNullSafe(chosen.doc_id)).select("node", "text")
+    chosen = _texts_of(docs, texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     one = pairs.join(chosen.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     two = one.join(chosen.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return two.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long").distinct()

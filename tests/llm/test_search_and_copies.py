@@ -1,6 +1,7 @@
 """Exact search, near copies, repeated passages and fingerprints against brute force on small rows."""
 
 import itertools
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -134,3 +135,32 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
 
 def test_phrases_grow_by_one_symbol():
     assert [len(phrases([7] * n)) for n in (0, 1, 3, 6, 10)] == [0, 1, 2, 3, 4]
+
+
+def test_near_enough_agrees_with_the_full_alignment():
+    random = np.random.default_rng(8)
+    for _ in range(300):
+        a = random.integers(0, random.integers(5, 400), random.integers(1, 80)).astype(np.uint64)  # few values, so many repeat
+        b = np.delete(a, random.integers(0, len(a), random.integers(0, len(a) // 5 + 1)))
+        if random.random() < 0.3 and len(b) > 4:
+            b = np.concatenate([b[len(b) // 2 :], b[: len(b) // 2]])
+        apart = lambda x: near_copies.labelled(x, np.array([0, len(x)]))
+        assert near_copies.near_enough(a, apart(a), b, apart(b)) == (aligned_similarity(a, b) > 0)
+
+
+def test_very_long_copies_are_compared_quickly():
+    a = near_copies.mix(np.arange(400_000, dtype=np.uint64))
+    b = np.where(np.arange(400_000) % 50 == 0, np.uint64(7), a)
+    apart = near_copies.labelled(b, np.array([0, len(b)]))
+    start = time.process_time()
+    assert near_copies.near_enough(a, a, b, apart)
+    assert time.process_time() - start < 5
+
+
+def test_passages_do_not_depend_on_the_texts_before(spark):
+    texts = {i: prose(i % 23, 20 + i % 5 * 30)[: 119 + i * 40 % 300] for i in range(46)}  # every text but the longest cuts is held twice or more
+    docs = documents(spark, [(i + 100 * n, t) for i, t in texts.items() for n in (0, 1)])
+    runs = [sorted(map(str, repeated_passages(d).collect())) for d in (docs.coalesce(1), docs.repartition(7), docs.orderBy(F.rand(3)).coalesce(2))]
+    assert runs[0] == runs[1] == runs[2]
+    found = {r.doc_id for r in repeated_passages(docs).collect()}
+    assert found == {i + 100 * n for i, t in texts.items() for n in (0, 1) if len(t) >= 100}
