@@ -8,6 +8,7 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,14 @@ from dumpling.plans import expertise as K
 from dumpling.plans import export as X
 from dumpling.plans import members as M
 from dumpling.plans import report as R
+from dumpling.plans import report_update as N
 from dumpling.plans import retention as T
+from dumpling.plans import similar_titles as S
 from dumpling.plans import threads as H
 from dumpling.operators.relations import attach_comments, attach_vote_counts, count_children, keys, lookup, nest_comments, restrict
 from dumpling.session import scratch_path
 from dumpling.sources import dumps as D
+from dumpling.sources import repair as P
 from dumpling.sources.tables import Forum, read_table
 
 
@@ -330,6 +334,13 @@ def dump_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return W.read_dump_workbooks(written, target)
 
 
+def dump_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of damaged dump files, intact or lost; the repaired files and the lost records are written, too."""
+    repaired = P.repair_dump(_lines(spark, folder))
+    P.write_repaired(repaired, scratch_path(spark, "repaired"))
+    return repaired.records.select("File", "Pos", "LineNo", "Intact", "Attributes")
+
+
 def dump_ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     return D.ingest_dump(_lines(spark, folder), "posts").table
 
@@ -518,3 +529,25 @@ def answer_threads_json(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "threads")
     H.write_threads(H.answer_threads_json(f.posts, f.comments), target)
     return spark.read.parquet(target)
+
+
+# Reports over time ------------------------------------------------------------------------
+
+NEWER_DUMP = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def report_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report of an earlier dump, bring it up to date, and list the questions that changed."""
+    f, path = _forum(spark, folder), scratch_path(spark, "monthly-report")
+    N.write_report_before(f, path, NEWER_DUMP)
+    return N.update_report(f, path, NEWER_DUMP)
+
+
+def sample_representativeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the sampled report stands for all questions, figure by figure."""
+    return N.sample_representativeness(_forum(spark, folder))
+
+
+def answered_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered questions with much the same title, for every open one without an answer."""
+    return S.answered_elsewhere(_t(spark, folder, "forum_posts"))

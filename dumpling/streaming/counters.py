@@ -97,16 +97,17 @@ def late_votes_stream(votes: DataFrame, late_path: str, checkpoint: str, availab
 def daily_votes_stream(votes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Votes per UTC day, counting a vote only if it arrived within three days of its day.
 
-    The watermark on CreationDate trails the newest vote day by three days, so
-    deduplication state is dropped once no vote for a day can still count.
+    The feed is in ArrivedAt order, and so is its watermark: a vote with a wrong day, however far
+    in the future, costs no other vote. Copies of a vote arrive together, so its id is
+    remembered for three days only.
     :func:`late_votes_stream` lists the others. Each micro-batch writes, under
     its batch id: its per-day partial counts, its newest ArrivedAt, and the
     rows of days that became final in it: a day is final once the feed has
     passed the day's start plus three days, since votes arrive in ArrivedAt
     order. ``final_daily_votes`` reads the appended final rows.
     """
-    v = votes.select("Id", "PostId", "VoteTypeId", "CreationDate", "ArrivedAt").withWatermark("CreationDate", "3 days")
-    v = v.dropDuplicates(["Id", "CreationDate"])
+    v = votes.select("Id", "PostId", "VoteTypeId", "CreationDate", "ArrivedAt").withWatermark("ArrivedAt", "3 days")
+    v = v.dropDuplicatesWithinWatermark(["Id"])
     on_time = F.unix_micros("ArrivedAt") < F.unix_micros("CreationDate") + F.lit(THREE_DAYS_MICROS)
     tagged = v.withColumn("_on_time", on_time)
     root = table_path.rstrip("/")
