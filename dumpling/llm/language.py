@@ -143,6 +143,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("language", "language_score", "language_accepted")]
+    kept = [F.col(f"`{c}`") for c in others]
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -157,5 +158,5 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             new = [pa.array(names, pa.string()), pa.array(score.astype(np.float64)), pa.array(known & (score >= model.least))]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + new, names=[*others, "language", "language_score", "language_accepted"])
 
-    schema = docs.select(*others, F.lit("").alias("language"), F.lit(0.0).alias("language_score"), F.lit(True).alias("language_accepted")).schema
-    return docs.select(*others).mapInArrow(predict, schema)
+    schema = docs.select(*kept, F.lit("").alias("language"), F.lit(0.0).alias("language_score"), F.lit(True).alias("language_accepted")).schema
+    return docs.select(*kept).mapInArrow(predict, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dumpling.session import scratch_path
 
@@ -21,3 +22,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Keep the ``used`` columns and put all others into one struct, ``rest``, where no name can clash."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("rest"))
+
+
+def put_back(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, in order, after :func:`set_aside`; used ones have their new values."""
+    rest = df.schema["rest"].dataType.names
+    return df.select(*[(F.col("rest")[c] if c in rest else F.col(c)).alias(c) for c in docs.columns])
