@@ -1,8 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed length, in order.
 
 The documents of a partition form one stream of token ids. Dynamic programming chooses
-where to cut it: a cut between documents is free, one between sentences costs little and
-one inside a sentence more, and every token of padding costs one. Since a sequence's
+where to cut it: a cut between documents is free, one between sentences costs little, and
+every token of padding costs one. A sentence is only cut where it fits into no sequence. Since a sequence's
 padding depends only on where it begins and ends, the best beginning for each end is the
 least of a sliding window, kept in a monotone queue.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,12 +27,14 @@ from dumpling.session import ship_package
 
 END = 0  # the id that closes every document
 SENTENCE_CUT = 2
-WORD_CUT = 8
 STEP = 16  # inside a sentence, cuts are tried every so many tokens
+LONG_GAP = 10_000  # characters of white space; the splitting pattern gives up on far longer ones
 RUN_TOKENS = 1 << 20
 # Words with the space in front of them, numbers, signs and white space.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+_LONG_GAPS = re.compile(rf"\s{{{LONG_GAP},}}")
+
 
 class ByteTokenizer:
     """A byte-level BPE tokenizer from a file of ranks (base64 of a token's bytes, its id).
@@ -47,7 +50,14 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, then ``END``."""
-        return np.array([*self.encoding.encode(text, allowed_special="all"), END], "<u4")
+        ids, at = [], 0
+        for gap in _LONG_GAPS.finditer(text) if len(text) > LONG_GAP else ():
+            # The pattern takes a gap as one piece, but for the last character, which belongs to a word behind it.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.encoding.encode(text[at : gap.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[gap.start() : end])
+            at = end
+        return np.array([*ids, *self.encoding.encode(text[at:], allowed_special="all"), END], "<u4")
 
 
 @lru_cache(1)
@@ -83,9 +93,9 @@ def choose_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
     return cuts[::-1]
 
 
-def _possible_cuts(ids: np.ndarray, document_ends: np.ndarray, tokenizer: ByteTokenizer) -> tuple[list[int], list[int]]:
-    costs = np.full(len(ids) + 1, -1, np.int16)
-    costs[STEP::STEP] = WORD_CUT
+def _possible_cuts(ids: np.ndarray, document_ends: np.ndarray, tokenizer: ByteTokenizer, length: int) -> tuple[list[int], list[int]]:
+    costs = np.full(len(ids) + 1, -1, np.int64)
+    costs[STEP::STEP] = 2 * length  # more than any padding that ends a sequence earlier
     costs[1:][tokenizer.ends_sentence[ids]] = SENTENCE_CUT
     costs[document_ends] = 0
     costs[len(ids)] = 0
@@ -102,7 +112,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 1024) -> Data
     with the closing one), sequence_id, offset (where the piece lies in its sequence) and ids
     (little-endian unsigned 32-bit). Every partition is packed in its own order. What remains
     at its end fills sequences whose lengths are powers of two, which need no padding. A null or
-    empty text has the closing id alone; repeated rows are packed each time they occur.
+    empty text has the closing id alone; repeated rows are packed each time they occur. A text of
+    any length is tokenised as a whole, and then laid out about a million tokens at a time.
     """
     ship_package(docs.sparkSession)
     with open(ranks_file, "rb") as file:
@@ -135,7 +146,7 @@ def _lay_out(waiting: list, tokenizer: ByteTokenizer, length: int, sequence: int
     ids = np.concatenate([w[3] for w in waiting])
     ends = np.cumsum([len(w[3]) for w in waiting])
     whole = np.array([w[1] + len(w[3]) == w[2] for w in waiting])
-    cuts = choose_cuts(*_possible_cuts(ids, ends[whole], tokenizer), length)
+    cuts = choose_cuts(*_possible_cuts(ids, ends[whole], tokenizer, length), length)
     final = cuts.pop()
     cut = cuts[-1] if cuts else 0
     if last:

@@ -4,7 +4,7 @@ import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -73,6 +73,7 @@ def test_redaction_leaves_other_text_and_columns_alone(spark):
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     texts = {i: prose(i, 5 + 37 * i) for i in range(60)} | {100: None, 101: "", 102: "é漢 \n\n  x", 103: "a <|endoftext|> b"}
+    texts |= {104: " " * 1_000_000 + "a", 105: "x" + "\n" * 12_345 + " y " + " \t" * 9000}
     pieces = pack_documents(documents(spark, texts).repartition(3), default_ranks()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     sequences, of = defaultdict(list), defaultdict(list)
@@ -94,6 +95,18 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert padded < 1.05 * used
 
 
+def test_sentences_are_cut_only_where_they_must_be(spark):
+    texts = {i: prose(i, 900) for i in range(40)} | {100: "word " * 3000}  # the last is one sentence of several sequences
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    inside = Counter()
+    for p in pack_documents(documents(spark, texts).coalesce(1), default_ranks()).collect():
+        ids = np.frombuffer(p.ids, "<u4")
+        if ids[-1] and p.start + p.length < p.doc_tokens and not tokenizer.decode([int(ids[-1])]).rstrip().endswith((".", "!", "?")):
+            inside[p.doc_id] += 1
+    assert inside.pop(100) >= 2
+    assert inside.total() <= 10  # what remains at the end fills sequences of powers of two
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     def cheapest(places, costs, length):
         best = {0: 0}
@@ -110,6 +123,20 @@ def test_cuts_cost_no_more_than_any_other_choice():
         assert sum(10 - (b - a) + price[b] for a, b in zip([0, *cuts], cuts, strict=False)) == cheapest(places, costs, 10)
 
 
+def test_pipeline_keeps_columns_with_any_name(spark, tmp_folder):
+    import corpus_pipeline
+
+    docs = documents(spark, {i: prose(i, 60) for i in range(60)} | {70: "call +1 212 555 0187 " + prose(5, 90), 71: " " * 400_000 + prose(6, 60)})  # invented
+    own = {"language": "own", "spans": "own", "rest": "own", "a.b": "own", "class_id": "own"}
+    docs = docs.withColumns({name: F.lit(value) for name, value in own.items()})
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stage(spark, docs, tmp_folder)
+        if name != "pack":
+            assert docs.columns == before.columns
+            assert docs.select(*[F.col(f"`{c}`") for c in own]).distinct().collect() == [tuple(own.values())]
+    assert docs.count() > 0
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_folder):
     import corpus_pipeline
 
