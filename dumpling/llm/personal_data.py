@@ -11,6 +11,7 @@ labeler is, and a logistic span classifier is trained on its posteriors.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -109,10 +110,17 @@ def propose(text: str) -> list[Span]:
     spans = [Span(a, EMAIL, b, True, _votes(text, EMAIL, a, b, True)) for a, b in _emails(text)]
     for kind, pattern in _STRICT.items():
         spans += [Span(m.start(), kind, m.end(), True, _votes(text, kind, *m.span(), True)) for m in pattern.finditer(text) if _valid(kind, m[0])]
-    covered = sorted((s.start, s.end) for s in spans)
+    starts, ends = [], []  # of the text that strict spans cover, as stretches that don't touch
+    for start, end in sorted((s.start, s.end) for s in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for kind, pattern in _LOOSE:
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in covered):
+            after = bisect_right(ends, m.start())  # the first stretch that ends behind the match's beginning
+            if after == len(starts) or starts[after] >= m.end():
                 spans.append(Span(m.start(), kind, m.end(), False, _votes(text, kind, *m.span(), False)))
     return sorted(spans)
 
