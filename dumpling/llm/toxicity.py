@@ -9,7 +9,7 @@ lasso logistic regression over restored words then scores each document.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,16 +28,19 @@ from dumpling.session import ship_package
 # The letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SPACERS = " .-_*'"
-LONGEST = 64  # a longer run of characters is no disguised word
+LONGEST = 64  # characters of a word; longer runs are searched for words
 STEM = (4, 8)  # beginnings of so many letters stand for all words that begin so
 _PLACES = mix(np.arange(1, LONGEST + 2, dtype=np.uint64)) | np.uint64(1)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
-_SIGN = np.isin(np.arange(256), np.frombuffer("".join(LOOKALIKES).encode(), np.uint8))
+_ALIKE = np.isin(np.arange(256), np.frombuffer("".join(LOOKALIKES).encode(), np.uint8))
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
+_AT_END = np.isin(np.arange(256), np.frombuffer(b"$@+", np.uint8))  # signs that stand for letters at a word's end, too; others end sentences
+# The first letter that each character may stand for.
+_FOLDED = bytes(ord(LOOKALIKES.get(chr(i), chr(i))[0].replace("l", "i")) if i < 128 else i for i in range(256))
 _SPACED = re.compile(r"(?<![^\s.*_-])\S(?:[ .*_-]\S){2,}(?![^\s.*_-])")
-_EDGE = re.compile(r"^[^\w@$!|+]+|[^\w]+$|_+$")
+_EDGE = re.compile(r"^[^\w@$!|+]+|[^\w@$+]+$|_+$")
 
 
 def letter_code(c: str) -> int:
@@ -101,50 +104,92 @@ def restore(word: str, letters: np.ndarray) -> str:
     return max((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
 
 
-def disguised(column: pa.Array) -> list[tuple[int, str]]:
-    """Words of lower-cased texts that hold look-alikes or a letter three times in a row, or are spaced out, with their row."""
-    data, offsets = text_bytes(column)
-    if len(data) < 3:
+def folded(word: str) -> bytes:
+    """One form for all spellings of a word: look-alikes as letters, and no letter twice in a row."""
+    return re.sub(rb"(.)\1+", rb"\1", word.encode().translate(_FOLDED), flags=re.S)
+
+
+def _apart(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with a line break before each, and more than three equal characters in a row as three."""
+    data, offsets = text_bytes(pc.binary_join_element_wise("\n", column, ""))
+    more = np.zeros(len(data), bool)
+    more[3:] = (data[3:] == data[2:-1]) & (data[2:-1] == data[1:-2]) & (data[1:-2] == data[:-3]) & (data[3:] < 128)
+    return data[~more], np.concatenate([[0], np.cumsum(~more)])[offsets]
+
+
+def disguised(column: pa.Array, known: Sequence[str] = ()) -> list[tuple[int, str]]:
+    """Words of lower-cased texts that may hide another, with their row.
+
+    These hold look-alikes or a letter three times in a row, or are spaced out, or else they
+    hold a doubled letter and could be a misspelt ``known`` term. In runs of more than ``LONGEST``
+    characters without white space, only places that could be a known term of six letters or more are given.
+    """
+    data, offsets = _apart(column)
+    if len(data) < 4:
         return []
     letter = _LETTER[data]
     marked = np.zeros(len(data), bool)
-    marked[:-1] |= _SIGN[data[:-1]] & letter[1:]
-    marked[1:] |= _DIGIT[data[1:]] & letter[:-1]
+    marked[:-1] |= _ALIKE[data[:-1]] & letter[1:]
+    marked[1:] |= (_DIGIT | _AT_END)[data[1:]] & letter[:-1]
     marked[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (data[2:] < 128)
-    # Three single characters with one sign or space between each.
-    single = letter & (data < 128)
-    single[1:] &= ~letter[:-1]
-    single[:-1] &= ~letter[1:]
-    alone = single.copy()
-    alone[:-4] &= single[2:-2] & single[4:]
-    alone[-4:] = False
+    spaces = np.append(np.flatnonzero(data <= 32), len(data))
+    starts, ends = np.append(-1, spaces[:-1]) + 1, spaces  # of all runs without white space; every text begins with a space
     found, raw = [], data.tobytes()
-    for kind, places in ((False, np.flatnonzero(marked)), (True, np.flatnonzero(alone))):
-        done = 0
-        for place, row in zip(places.tolist(), (np.searchsorted(offsets, places, "right") - 1).tolist(), strict=True):
-            if place < done:
-                continue
-            low, high = int(offsets[row]), int(offsets[row + 1])
-            if kind:
-                match = _SPACED.match(raw[place : min(high, place + 4 * LONGEST)].decode(errors="ignore"))
-                word = match[0] if match else ""
-                done = place + max(1, len(word.encode()))
-            else:
-                start, end = place, place + 1
-                while start > low and raw[start - 1] > 32 and place - start <= LONGEST:
-                    start -= 1
-                while end < high and raw[end] > 32 and end - place <= LONGEST:
-                    end += 1
-                done = end
-                word = _EDGE.sub("", raw[start:end].decode(errors="ignore")) if end - start <= LONGEST else ""
-            if word:
+
+    def add(run: int, word: str) -> None:
+        if word:
+            found.append((int(np.searchsorted(offsets, starts[run], "right")) - 1, word))
+
+    counts = np.concatenate([[0], np.cumsum(marked)])
+    some = counts[ends] > counts[starts]
+    short = ends - starts <= LONGEST
+    for run in np.flatnonzero(some & short).tolist():
+        add(run, _EDGE.sub("", raw[starts[run] : ends[run]].decode(errors="ignore")))
+    if known:
+        words, stems = ({folded(t.rstrip("*")) for t in known if t.endswith("*") == stem} for stem in (False, True))
+
+        @lru_cache(1 << 16)
+        def may_be_known(word: str) -> bool:
+            plain = folded(word)
+            return plain in words or any(plain[:n] in stems for n in range(2, len(plain) + 1))
+
+        twice = np.concatenate([[0], np.cumsum(np.append(False, letter[1:] & (data[1:] == data[:-1])))])
+        for run in np.flatnonzero((twice[ends] > twice[starts]) & ~some & short).tolist():
+            word = _EDGE.sub("", raw[starts[run] : ends[run]].decode(errors="ignore"))
+            if may_be_known(word):
+                add(run, word)
+        for run in np.flatnonzero(~short).tolist():
+            whole = np.frombuffer(raw[starts[run] : ends[run]].translate(_FOLDED), np.uint8)
+            kept = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
+            plain, last = whole[kept].tobytes(), np.append(kept, len(whole))
+            for word in (w for w in words | stems if len(w) >= 6):
+                at = plain.find(word)
+                while at >= 0:
+                    add(run, raw[starts[run] + kept[at] : starts[run] + last[at + len(word)]].decode(errors="ignore"))
+                    at = plain.find(word, at + 1)
+
+    # Three single letters or look-alikes with one sign or space between each.
+    single = letter & (data < 128) | _ALIKE[data]
+    lone = single.copy()
+    lone[1:] &= ~single[:-1]
+    lone[:-1] &= ~single[1:]
+    alone = lone.copy()
+    alone[:-4] &= lone[2:-2] & lone[4:]
+    alone[-4:] = False
+    places, done = np.flatnonzero(alone), 0
+    for place, row in zip(places.tolist(), (np.searchsorted(offsets, places, "right") - 1).tolist(), strict=True):
+        if place >= done:
+            match = _SPACED.match(raw[place : min(int(offsets[row + 1]), place + 4 * LONGEST)].decode(errors="ignore"))
+            word = match[0] if match else ""
+            done = place + max(1, len(word.encode()))
+            if any(c.isalpha() for c in word):
                 found.append((row, word))
     return found
 
 
-def _restored(column: pa.Array, letters: np.ndarray) -> list[tuple[int, str]]:
+def _restored(column: pa.Array, letters: np.ndarray, known: Sequence[str] = ()) -> list[tuple[int, str]]:
     once = lru_cache(1 << 16)(lambda word: restore(word, letters))
-    return [(row, once(word)) for row, word in disguised(column)]
+    return [(row, once(word)) for row, word in disguised(column, known)]
 
 
 def _letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -244,6 +289,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     for length, stem in sorted({key[:2] for key in by_code}):
         codes = np.array(sorted(key[2] for key in by_code if key[:2] == (length, stem)), np.uint64)
         groups.append((length, stem, codes, np.array([by_code[length, stem, int(c)] for c in codes])))
+    known = [t for t, i in number.items() if weights[i] > 0]
     telling = [(t.rstrip("*"), i) for t, i in number.items() if len(t) > 4 and weights[i] > 0]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +303,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
                 hits = np.flatnonzero(codes[at] == found)
                 held.update(zip(rows[words[hits]].tolist(), numbers[at[hits]].tolist(), strict=True))
-            for row, word in _restored(texts, model.letters):
+            for row, word in _restored(texts, model.letters, known):
                 # Spaced-out letters may have run into the words beside them.
                 held.update((row, i) for i in [number[t] for t in terms_of(word) if t in number] or [i for t, i in telling if t in word])
             odds = np.full(batch.num_rows, model.intercept)

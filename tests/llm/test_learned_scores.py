@@ -44,6 +44,20 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert {i for i, score in scores.items() if score >= 0.7} == {1, 2, 3, 4, 5}
 
 
+def test_disguises_are_found_whatever_text_lies_before(spark):
+    # Invented texts; the model is told which words are insults.
+    common = "you are the people who came to see an idiot or an ass with blorgh snarfling in the rain "
+    letters = letter_model(documents(spark, {i: common * 5 for i in range(20)}))
+    model = ToxicityModel({"idiot": 6.0, "ass": 6.0, "blorgh": 6.0, "snarfl*": 6.0}, -3.0, letters)
+    toxic = ["a$$", "you idio+", "1 d 1 0 t", "iidiott", "b l o r g h", "bl" + "o" * 200 + "rgh", "#you" * 20 + "bl0rgh" + "#see" * 20, "such a55", "$narfling", "sn4rfl", "an id1ot."]
+    clean = ["455 people came", "as", "see you at 10", "a b c", "1 2 3 4", "class assume", "", None, "$5 + 4", "wow!!", "x" * 500]
+    texts = [t for pair in zip(toxic, clean, strict=True) for t in pair]
+    for before in (None, "ends in a letter", "b l o", "ends in 4", "a$"):
+        rows = [(i * 2 + n, t) for i, text in enumerate(texts) for n, t in enumerate((before, text))]
+        scores = {r.doc_id: r.toxicity for r in score_toxicity(documents(spark, rows).coalesce(1), model).collect()}
+        assert [t for i, t in enumerate(texts) if scores[2 * i + 1] >= 0.7] == toxic
+
+
 def test_restore_follows_the_language_model(spark):
     letters = letter_model(documents(spark, {i: "still lilt silly bottle " * 9 for i in range(9)}))
     assert [restore(w, letters) for w in ("st1ll", "$illy", "b0ttle", "siiiilly")] == ["still", "silly", "bottle", "silly"]
