@@ -18,6 +18,7 @@ from dumpling.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 64
+PART_ROWS = 100_000  # of a class that holds all documents; further documents make more parts
 
 
 def word_count(text) -> Column:
@@ -55,10 +56,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     has target 0 and no copies.
     """
     size = word_count("text")
+    parts = max(PARTS, -(-docs.count() // PART_ROWS))
     docs = docs.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("size"))
     # Sizes within a fifth of each other share a class. Its parts split a class that many copies fall into.
     size_class = F.coalesce(F.when(F.col("size") > 0, F.floor(F.log2("size") * 4)), F.lit(-1))
-    docs = docs.withColumn("size_class", size_class).withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(PARTS)))
+    docs = docs.withColumn("size_class", size_class).withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)))
     groups = stored(docs.groupBy("source", "size_class", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words")), "mix-groups")
     targets = source_targets(groups.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     before = Window.partitionBy("source").orderBy("size_class", "part").rowsBetween(Window.unboundedPreceding, -1)
