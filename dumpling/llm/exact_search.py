@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from dumpling.llm.storage import stored
 from dumpling.session import ship_package
 
-BLOCK = 2048
+BLOCK = 2048  # rows of a matrix product
+NUMBERS = 1 << 20  # components in a block of vectors
+LEAST_BLOCKS = 64  # blocks are smaller than that where fewer would be too few tasks
 BINS = 4096
 
 
@@ -44,8 +46,12 @@ def _scored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         for i in range(batch.num_rows):
             query_ids, queries, fields = _matrix(batch.column("queries").slice(i, 1))
             ids, vectors, _ = _matrix(batch.column("candidates").slice(i, 1))
-            scores = _scores(queries, vectors)
-            yield scores, query_ids[:, None] != ids[None, :], query_ids, ids, fields
+            for a in range(0, len(queries), BLOCK):
+                some = slice(a, a + BLOCK)
+                for b in range(0, len(vectors), BLOCK):
+                    others = slice(b, b + BLOCK)
+                    scores = _scores(queries[some], vectors[others])
+                    yield scores, query_ids[some, None] != ids[None, others], query_ids[some], ids[others], fields.slice(a, BLOCK)
 
 
 def _count_bins(k: int):
@@ -103,9 +109,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     candidates = stored(one_each(vectors), "search-vectors")
     queries = stored(one_each(queries), "search-queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x.cast("double")))
-    rows, longest = candidates.agg(F.count("*"), F.max(norm)).first()
+    rows, longest, components = candidates.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
     asked, longest_query = queries.agg(F.count("*"), F.max(norm)).first()
-    across, along = max(1, -(-rows // BLOCK)), max(1, -(-asked // BLOCK))
+    # Each block of one side is sent to every block of the other, so the blocks are as large as memory allows.
+    most = max(BLOCK, NUMBERS // (components or 1))
+    across, along = (max(1, -(-n // most), min(-(-n // BLOCK), LEAST_BLOCKS)) for n in (rows, asked))
     packed = _blocks(candidates, across, "candidates").withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(along - 1))))
 
     def over_all(ranges: DataFrame, work, schema: str) -> DataFrame:
