@@ -16,13 +16,13 @@ from dumpling.llm.mixing import mixed_documents
 from dumpling.llm.near_copies import drop_near_copies
 from dumpling.llm.packing import default_ranks, pack_documents
 from dumpling.llm.personal_data import find_personal_data
-from dumpling.llm.storage import read_documents, stored
+from dumpling.llm.storage import put_back, read_documents, set_aside, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: no text, no letters, or a score below the model's threshold."""
     model = train_language_model(docs)
-    return identify_language(docs, model).where("language_accepted").select(docs.columns)
+    return put_back(identify_language(set_aside(docs, "text"), model).where("language_accepted"), docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +32,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; every document stays."""
-    return find_personal_data(docs, redact=True).select(docs.columns)
+    used = [c for c in ("text", "n_chars") if c in docs.columns]
+    return put_back(find_personal_data(set_aside(docs, *used), redact=True), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
