@@ -10,12 +10,14 @@ where each block stands and where a file's first error lies, so the records can
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ class _Parser:
         self.tag, self.exact, self.count = tag, exact, 0
         self.found: list[tuple] = []
         self.open: list[tuple[tuple | None, list | None]] = []  # for each open element: its record, and its text as a record's child
-        self.pieces: list[tuple[int, list[int], bytes]] = []
+        self.pieces: list[tuple[int, list[int], list[int]]] = []  # where each began, its line numbers, and where its lines end
         self.parser = expat.ParserCreate("utf-8")
         self.parser.ordered_attributes = self.parser.buffer_text = True
         self.parser.StartElementHandler, self.parser.EndElementHandler = self._start, self._end
@@ -70,14 +72,14 @@ class _Parser:
 
     def add(self, numbers: list[int], lines: list[str]) -> None:
         data = "\n".join([*lines, ""]).encode()
-        self.pieces = [*self.pieces[-1:], (self.size, numbers, data)]
+        self.pieces = [*self.pieces[-1:], (self.size, numbers, np.flatnonzero(np.frombuffer(data, np.uint8) == 10).tolist())]
         self._feed(data)
 
     def line(self, at: int) -> int:
         """The number of the line with a byte of the latest text."""
-        for begins, numbers, data in reversed(self.pieces):
+        for begins, numbers, ends in reversed(self.pieces):
             if at >= begins:
-                return numbers[min(data.count(b"\n", 0, at - begins), len(numbers) - 1)]
+                return numbers[min(bisect_left(ends, at - begins), len(numbers) - 1)]
         return self.pieces[0][1][0] if self.pieces else 0
 
     def _start(self, name: str, attributes: list[str]) -> None:
