@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dumpling.functions.columns import optional_long, strict_long
 from dumpling.session import materialize, positive_int
-from dumpling.sources.xmlrecords import BLOCK_LINES, count_tags, find_records
+from dumpling.sources.xmlrecords import BLOCK_LINES, Records, count_tags, find_records
 
 log = logging.getLogger(__name__)
 
@@ -143,8 +143,12 @@ def cast_optional_int(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
 
 def xml_preview(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The cells of :func:`preview_cells`, with '' where a record lacks the field."""
-    return preview_cells(lines, n, tag, block_lines).withColumn("Value", F.coalesce("Value", F.lit("")))
+    """The cells of :func:`preview_cells`, with '' where a record lacks the field; files without records are logged."""
+    n = positive_int(n, "N")
+    found = find_records(lines, tag, exact=False, block_lines=block_lines)
+    if files := [r["File"] for r in _without_records(found).limit(20).collect()]:
+        log.warning("no %s record in %s", tag, ", ".join(sorted(files)))
+    return _preview(found, n).withColumn("Value", F.coalesce("Value", F.lit("")))
 
 
 def preview_cells(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -154,9 +158,12 @@ def preview_cells(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BL
     :func:`files_without_records` lists the files that have none.
     """
     n = positive_int(n, "N")
-    parsed = find_records(lines, tag, exact=False, block_lines=block_lines)
-    recs = materialize(parsed.read(damaged=True, first=n).select("File", "Pos", fields().alias("f")))
-    too_early = parsed.errors.select("File").join(recs.where(F.col("Pos") == n).select("File"), "File", "left_anti")
+    return _preview(find_records(lines, tag, exact=False, block_lines=block_lines), n)
+
+
+def _preview(found: Records, n: int) -> DataFrame:
+    recs = materialize(found.read(damaged=True, first=n).select("File", "Pos", fields().alias("f")))
+    too_early = found.errors.select("File").join(recs.where(F.col("Pos") == n).select("File"), "File", "left_anti")
     recs = recs.join(too_early, "File", "left_anti")
     cells = recs.select("File", "Pos", F.posexplode("f").alias("i", "e"))
     cols = cells.groupBy("File", F.col("e.k").alias("Column")).agg(F.min(F.struct("Pos", "i")).alias("first"))
@@ -167,9 +174,13 @@ def preview_cells(lines: DataFrame, n=5, tag: str = "row", block_lines: int = BL
 
 
 def files_without_records(lines: DataFrame, tag: str = "row", block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Every ``File`` that holds no element of the tag."""
-    per = count_tags(find_records(lines, tag, block_lines=block_lines)).where(F.regexp_replace("Tag", r"^.*:", "") == tag)
-    return lines.select("File").distinct().join(per.select("File").distinct(), "File", "left_anti")
+    """Every well-formed ``File`` that holds no element of the tag."""
+    return _without_records(find_records(lines, tag, exact=False, block_lines=block_lines))
+
+
+def _without_records(found: Records) -> DataFrame:
+    counts = found.blocks.groupBy("File").agg(F.sum("Records").alias("n")).where("n = 0")
+    return counts.select("File").join(found.errors, "File", "left_anti")
 
 
 def dump_file_summary(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -183,6 +183,11 @@ def test_preview_fills_blanks_and_respects_late_damage(spark):
         D.xml_preview(lines, n=0)
 
 
+def test_preview_logs_files_without_records(spark, caplog):
+    D.xml_preview(lines_df(spark, {"none.xml": "<r><x/></r>", "some.xml": "<r><row/></r>"}))
+    assert [r.getMessage() for r in caplog.records if "none.xml" in r.getMessage()] == ["no row record in none.xml"]
+
+
 def test_tag_profile_counts_complete_tags_only(spark):
     text = "<?xml version='1.0'?>\n<r>\n<!-- <row/> -->\n<row a='x > y &lt;row/&gt;'/>\n<row b='1'/>\n<p:row/>\n<row c='2"
     out = {(r["Tag"]): r["Elements"] for r in D.tag_profile(lines_df(spark, {"f.xml": text})).collect()}
