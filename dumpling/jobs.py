@@ -538,7 +538,7 @@ NEWER_DUMP = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 def report_update(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of an earlier dump, bring it up to date, and list the questions that changed."""
-    f, path = _forum(spark, folder), scratch_path(spark, "monthly-report")
+    f, path = _forum(spark, folder), scratch_path(spark, "updated-report")
     N.write_report_before(f, path, NEWER_DUMP)
     return N.update_report(f, path, NEWER_DUMP)
 

@@ -237,7 +237,7 @@ def votes_dedup(votes: DataFrame) -> DataFrame:
 
 
 def write_votes_dedup(votes: DataFrame, path: str) -> str:
-    votes_dedup(votes).write.mode("overwrite").parquet(path)
+    votes_dedup(votes).write.parquet(path)
     return path
 
 

@@ -80,8 +80,8 @@ def apply_profile_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def write_profile_merge(users: DataFrame, changes: DataFrame, path: str) -> str:
-    """Write the merged member table; a rerun after a stop rewrites the same rows."""
-    profile_merge(users, changes).write.mode("overwrite").parquet(path)
+    """Write the merged member table to a new folder."""
+    profile_merge(users, changes).write.parquet(path)
     return path
 
 

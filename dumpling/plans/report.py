@@ -85,7 +85,7 @@ def duplicate_report_ids(report: DataFrame) -> DataFrame:
     return report.groupBy("Id").agg(F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") > 1)
 
 
-def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the report as a Parquet table, and the Ids that occur more than once beside it.
 
     The second table has the suffix ``_repeated_ids``; it is returned, and a warning tells
@@ -142,7 +142,7 @@ def write_aligned_subset(forum: Forum, path: str, k=200, seed=42) -> dict[str, s
     out = {}
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         out[name] = target
     return out
 
@@ -215,6 +215,6 @@ def write_user_aligned_subset(forum: Forum, path: str, k=50, seed=7) -> dict[str
     out = {}
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         out[name] = target
     return out

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dumpling.functions.columns import utc_month
 from dumpling.operators.relations import count_children
 from dumpling.plans.report import REPORT_COLUMNS, _report, full_question_report, questions, sampled_question_ids
 from dumpling.session import materialize
@@ -23,39 +22,42 @@ def before(forum: Forum, since: dt.datetime) -> Forum:
 
 
 def changed_questions(forum: Forum, since: dt.datetime) -> DataFrame:
-    """Id, Month, Change, NewComments and NewVotes of questions that are new since then, or have new comments or votes."""
+    """Id, Change, NewComments and NewVotes of questions that are new since then, or have new comments or votes."""
     asked = questions(forum.posts).select("Id", "CreationDate").dropDuplicates(["Id"])
     comments = count_children(forum.comments.where(F.col("CreationDate") >= F.lit(since)), "PostId", "NewComments")
     votes = count_children(forum.votes.where(F.col("ArrivedAt") >= F.lit(since)), "PostId", "NewVotes")
     found = asked.join(comments.withColumnRenamed("PostId", "Id"), "Id", "left").join(votes.withColumnRenamed("PostId", "Id"), "Id", "left")
     change = F.when(F.col("CreationDate") >= F.lit(since), "new").when(F.coalesce("NewComments", "NewVotes").isNotNull(), "changed")
-    found = found.select("Id", utc_month("CreationDate").alias("Month"), change.alias("Change"), "NewComments", "NewVotes")
+    found = found.select("Id", change.alias("Change"), "NewComments", "NewVotes")
     return found.where("Change is not null").fillna(0, ["NewComments", "NewVotes"])
 
 
-def write_monthly_report(report: DataFrame, path: str) -> None:
-    """Write a report as a table with one folder for each month in which questions were asked."""
-    report.withColumn("Month", utc_month("CreationDate")).write.partitionBy("Month").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def write_report_before(forum: Forum, path: str, since: dt.datetime) -> None:
+    """Write the full report as it stood at ``since``, as a table that :func:`update_report` can bring up to date."""
+    full_question_report(before(forum, since)).write.parquet(f"{path}/update=0")
 
 
-def read_monthly_report(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+def read_updated_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report as it is now: each question's rows from the latest update that holds it."""
+    table = spark.read.parquet(path)
+    latest = table.where("update > 0").groupBy("Id").agg(F.max("update").alias("latest"))  # only of questions that ever changed
+    return table.join(latest, "Id", "left").where(F.col("update") == F.coalesce("latest", F.lit(0))).select(*REPORT_COLUMNS)
 
 
 def update_report(forum: Forum, path: str, since: dt.datetime) -> DataFrame:
     """Bring the report in ``path``, written from a dump taken at ``since``, up to date with ``forum``.
 
-    Only new and changed questions are reported anew, and only the folders of their months are written;
-    repeating the update changes nothing. Returns the changes: Id, Change, NewComments,
-    NewVotes and the question's counts as they are now.
+    Only new and changed questions are reported anew, and written beside what is there, which stays as it is.
+    Repeating the update changes nothing. Returns the changes: Id, Change, NewComments, NewVotes
+    and the question's counts as they are now.
     """
     spark = forum.posts.sparkSession
     changed = materialize(changed_questions(forum, since))
     ids = changed.select("Id")
-    anew = materialize(_report(questions(forum.posts).join(ids, "Id", "left_semi"), forum.comments, forum.votes, forum.users, ids))
-    table = spark.read.parquet(path)
-    kept = table.join(changed.select("Month").distinct(), "Month", "left_semi").join(ids, "Id", "left_anti").select(*REPORT_COLUMNS)
-    write_monthly_report(materialize(kept).unionByName(anew), path)
+    last = spark.read.parquet(path).agg(F.max("update")).first()[0]
+    target = f"{path}/update={last + 1}"
+    _report(questions(forum.posts).join(ids, "Id", "left_semi"), forum.comments, forum.votes, forum.users, ids).write.parquet(target)
+    anew = spark.read.parquet(target)
     counts = anew.select("Id", "CommentCount_Comment", "VoteCount").distinct()
     return changed.join(counts, "Id").select("Id", "Change", "NewComments", "NewVotes", "CommentCount_Comment", "VoteCount")
 
@@ -80,8 +82,3 @@ def sample_representativeness(forum: Forum, k: int = 200, seed: int = 42) -> Dat
     )
     names = forum.posts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in FIGURES])).alias("Measure"))
     return names.join(gaps, "Measure", "left").fillna(0, ["Questions", "Sampled"])
-
-
-def write_report_before(forum: Forum, path: str, since: dt.datetime) -> None:
-    """Write the full report as it stood at ``since``."""
-    write_monthly_report(full_question_report(before(forum, since)), path)

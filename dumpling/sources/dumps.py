@@ -280,7 +280,7 @@ def write_ingested(result: Ingested, path: str) -> dict[str, str]:
     out = {}
     for name, df in (("table", result.table), ("quarantine", result.quarantine), ("malformed", result.malformed)):
         target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         out[name] = target
     bad = result.malformed.sparkSession.read.parquet(out["malformed"]).count()
     if bad:

@@ -5,7 +5,7 @@ from xml.parsers import expat
 
 from dumpling.jobs import NEWER_DUMP
 from dumpling.plans.report import full_question_report
-from dumpling.plans.report_update import read_monthly_report, update_report, write_report_before
+from dumpling.plans.report_update import read_updated_report, update_report, write_report_before
 from dumpling.sources.repair import repair_dump
 from dumpling.sources.tables import Forum
 from dumpling.sources.xmlrecords import find_records
@@ -17,11 +17,11 @@ def test_updated_report_equals_a_new_one_and_stays(spark, data_dir, tmp_folder):
     rows = lambda df: sorted(map(repr, df.collect()))
     path, wanted = f"{tmp_folder}/report", rows(full_question_report(forum))
     write_report_before(forum, path, NEWER_DUMP)
-    assert rows(read_monthly_report(spark, path)) != wanted
+    assert rows(read_updated_report(spark, path)) != wanted
     changes = rows(update_report(forum, path, NEWER_DUMP))
-    assert changes and rows(read_monthly_report(spark, path)) == wanted
+    assert changes and rows(read_updated_report(spark, path)) == wanted
     assert rows(update_report(forum, path, NEWER_DUMP)) == changes
-    assert rows(read_monthly_report(spark, path)) == wanted
+    assert rows(read_updated_report(spark, path)) == wanted
 
 
 # Made-up damaged files.
