@@ -23,29 +23,32 @@ from dumpling.session import ship_package
 
 GEARS = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 _INSIDE = np.arange(256) >> 6 == 2  # bytes inside a character, before which no chunk may end
-CHUNK_BITS = 4  # a border about every 16 bytes, but no sooner than LEAST_BYTES after another
+CHUNK_BITS = 5  # a border about every 32 bytes, but no sooner than LEAST_BYTES after another
 LEAST_BYTES = 8
 MOST_BYTES = 61  # a prime, so that long runs of one repeated word are cut at each of its letters in turn
 PASSAGE_CHARS = 100
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash ``h = 2 h + gear(byte)`` (modulo 2^32) after every byte.
+def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The rolling hash ``h = 2 h + gear(byte)`` (modulo 2^32) after every byte, begun anew with each text.
 
     Doubling the window five times gives the same values as rolling it byte by byte.
     """
     out = GEARS[data]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     for shift in (1, 2, 4, 8, 16):
         if len(out) > shift:
-            out[shift:] = out[shift:] + (out[:-shift] << np.uint32(shift))
+            out[shift:] = out[shift:] + np.where(place[shift:] >= shift, out[:-shift] << np.uint32(shift), np.uint32(0))
     return out
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks end, in ascending order; every text's end is among them."""
-    borders = np.flatnonzero(gear_hashes(data) >> np.uint32(32 - CHUNK_BITS) == 0) + 1
+    borders = np.flatnonzero(gear_hashes(data, offsets) >> np.uint32(32 - CHUNK_BITS) == 0) + 1
     borders = borders[~np.append(_INSIDE[data], False)[borders]]
-    borders = borders[np.diff(borders, prepend=-LEAST_BYTES) >= LEAST_BYTES]
+    text = np.searchsorted(offsets, borders, "left")
+    near = (np.diff(borders, prepend=-LEAST_BYTES) < LEAST_BYTES) & (np.diff(text, prepend=-1) == 0)
+    borders = borders[~near]
     borders = np.union1d(borders, offsets[1:][np.diff(offsets) > 0])
     before = np.concatenate([[0], borders]).astype(np.int64)[:-1]
     more = (borders - before - 1) // MOST_BYTES
@@ -85,7 +88,7 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
     without an id, have none. Rows with the same id count as one document.
     """
     ship_package(docs.sparkSession)
-    texts = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    texts = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFF)).alias("text_key"))  # tells apart texts of rows that share an id
     chunks = texts.mapInArrow(_chunks, "doc_id long, text long, start long, end long, digest long")
     found = _in_several(chunks).drop("first").dropDuplicates(["doc_id", "text", "start"])
     found = _numbered(found, Window.partitionBy("doc_id", "text").orderBy("start"))
