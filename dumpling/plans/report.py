@@ -60,6 +60,9 @@ def _report(parents: DataFrame, comments: DataFrame, votes: DataFrame, users: Da
         users = restrict(users, keys(base, "OwnerUserId"), "Id")
     out = attach_comments(base, comments)
     out = attach_vote_counts(out, votes)
+    if parent_ids is not None:
+        owners = users.select(F.col("Id").alias("_owner"), *OWNER_COLUMNS)
+        return out.join(owners, out["OwnerUserId"] == owners["_owner"], "left").select(*REPORT_COLUMNS)
     # Profiles come to the posts: only pairs of ids are dealt by owner, where a few owners have very many posts.
     owned = base.select(F.col("Id").alias("_post"), F.col("OwnerUserId").alias("_owner")).where("OwnerUserId is not null").distinct()
     profiles = owned.join(users.select(F.col("Id").alias("_owner"), *OWNER_COLUMNS), "_owner")
