@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,25 +59,47 @@ def tag_top_answerers(posts: DataFrame, votes: DataFrame, k: int = 10) -> DataFr
     return first_rows(totals, "Tag", [F.desc("UpVotes"), F.asc("UserId")], k, "Position").select("Tag", "Position", "UserId", "UpVotes", "Answers")
 
 
+def best_per_tag_set(sets: DataFrame, per_tag: DataFrame, k: int, depth: int = 32) -> DataFrame:
+    """The ``k`` members with the most points under all tags of each set: TagSet, UserId, Points and Place.
+
+    ``sets`` holds different sets (TagSet), ``per_tag`` what each member earned under each tag (Tag, UserId, Earned).
+    Only the first ``depth`` members of every tag are candidates. Anyone else has at most the sum of what
+    the last of these earned; where that could still be among the ``k`` best, the set is served again with more candidates.
+    """
+    best, depth, done = [F.desc("Points"), F.asc("UserId")], max(depth, k), []
+    while True:
+        heads = first_rows(per_tag, "Tag", [F.desc("Earned"), F.asc("UserId")], depth, "Rank")
+        seen = materialize(sets.select("TagSet", F.explode("TagSet").alias("Tag")).join(heads, "Tag"))
+        entries = seen.select("TagSet", "UserId").distinct().select("TagSet", "UserId", F.explode("TagSet").alias("Tag"))
+        points = entries.join(per_tag, ["Tag", "UserId"]).groupBy("TagSet", "UserId").agg(F.sum("Earned").alias("Points"))
+        found = materialize(first_rows(points, "TagSet", best, k, "Place"))
+        others = seen.where(F.col("Rank") == depth).groupBy("TagSet").agg(F.sum("Earned").alias("Most"), F.max("UserId").alias("After"))
+        last = found.where(F.col("Place") == k).select("TagSet", "Points", "UserId")
+        # Someone who equals the last candidates under every tag comes after all of them.
+        beaten = (F.col("Points") > F.col("Most")) | (F.col("Points") == F.col("Most")) & (F.col("UserId") <= F.col("After"))
+        sets = materialize(others.join(last, "TagSet").where(~beaten).select("TagSet"))
+        if sets.isEmpty():
+            return reduce(DataFrame.union, [*done, found])
+        done.append(found.join(sets, "TagSet", "left_anti"))
+        depth *= 8
+
+
 def question_routing(posts: DataFrame, votes: DataFrame, k: int = 5) -> DataFrame:
     """For each open question without an answer, the ``k`` members whose answers under its tags earned the most.
 
     A member's Points are the up votes of their answers, each times the number of tags that the
     answered question shares with the open one. They are summed per tag first, and open questions
-    with the same tags are served together, so the work grows with tags and members, not with
-    pairs of questions. The asker is never suggested.
+    with the same tags are served together, each set of tags from the best members of its tags. The asker is never suggested.
     """
     answered = _posts(posts, 2, "ParentId").select(F.col("ParentId").alias("Id"))
     waiting = _posts(posts.where("ClosedDate is null"), 1, "Tags", "OwnerUserId").join(answered, "Id", "left_anti")
-    waiting = waiting.select(F.col("Id").alias("QuestionId"), "OwnerUserId", F.array_sort(tag_set("Tags")).alias("TagSet"))
+    waiting = materialize(waiting.select(F.col("Id").alias("QuestionId"), "OwnerUserId", F.array_sort(tag_set("Tags")).alias("TagSet")))
     per_tag = answers_by_member(posts, votes).where("UpVotes > 0").join(question_tags(posts), "QuestionId")
-    per_tag = per_tag.groupBy("Tag", "UserId").agg(F.sum("UpVotes").alias("Earned"))
-    tag_sets = waiting.select("TagSet").distinct().select("TagSet", F.explode("TagSet").alias("Tag"))
-    points = tag_sets.join(per_tag, "Tag").groupBy("TagSet", "UserId").agg(F.sum("Earned").alias("Points"))
-    best = [F.desc("Points"), F.asc("UserId")]
+    per_tag = materialize(per_tag.groupBy("Tag", "UserId").agg(F.sum("UpVotes").alias("Earned")))
     # One more than asked for, since one of them may be the asker.
-    suggested = waiting.join(first_rows(points, "TagSet", best, k + 1, "Place"), "TagSet").where(~F.col("OwnerUserId").eqNullSafe(F.col("UserId")))
-    return first_rows(suggested, "QuestionId", best, k, "Position").select(F.col("QuestionId").alias("Id"), "Position", "UserId", "Points")
+    members = best_per_tag_set(waiting.select("TagSet").distinct(), per_tag, k + 1)
+    suggested = waiting.join(members, "TagSet").where(~F.col("OwnerUserId").eqNullSafe(F.col("UserId")))
+    return first_rows(suggested, "QuestionId", [F.desc("Points"), F.asc("UserId")], k, "Position").select(F.col("QuestionId").alias("Id"), "Position", "UserId", "Points")
 
 
 def member_reputation_audit(users: DataFrame, posts: DataFrame, votes: DataFrame) -> DataFrame:

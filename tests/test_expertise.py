@@ -7,7 +7,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from dumpling.plans.expertise import first_rows, member_answer_rank
+from dumpling.plans import expertise
+from dumpling.plans.expertise import best_per_tag_set, first_rows, member_answer_rank, question_routing
 from dumpling.plans.retention import member_retention
 from dumpling.plans.threads import CELL_CHARS, answer_threads_json, write_threads
 
@@ -54,6 +55,41 @@ def test_first_rows_keep_few_rows_of_a_group_before_the_shuffle(spark):
     assert "Partial" in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_best_members_of_tag_sets_with_few_candidates_and_many_ties(spark):
+    pick = random.Random(5)
+    earned = {(tag, user): pick.choice([1, 1, 1, 2, 3, int(pick.paretovariate(0.8))]) for tag in "abcdef" for user in range(300) if pick.random() < 0.4}
+    earned |= {("g", user): 1 for user in range(300)}
+    sets = [sorted(pick.sample("abcdefgz", size)) for size in (1, 2, 3, 4, 5) for _ in range(8)]
+    sets = [list(x) for x in sorted(set(map(tuple, sets)))]
+    per_tag = spark.createDataFrame([(*key, n) for key, n in earned.items()], "Tag string, UserId long, Earned long")
+    found = best_per_tag_set(spark.createDataFrame([(x,) for x in sets], "TagSet array<string>"), per_tag, 4, depth=4).collect()
+    wanted = set()
+    for tags in sets:
+        points = {user: sum(earned.get((tag, user), 0) for tag in tags) for user in range(300)}
+        ranked = sorted((-n, user) for user, n in points.items() if n)[:4]
+        wanted |= {(*tags, user, -n, place) for place, (n, user) in enumerate(ranked, 1)}
+    assert {(*r.TagSet, r.UserId, r.Points, r.Place) for r in found} == wanted
+    assert len(found) == len(wanted)
+
+
+def test_routing_joins_few_members_to_each_set_of_tags(spark, monkeypatch):
+    members, names = 3000, [f"t{i}" for i in range(12)]
+    posts = [(i, 1, None, None, f"<{names[i % 12]}><{names[i * 5 % 11]}>", None) for i in range(members)]  # answered
+    posts += [(10_000 + i, 2, i, i, None, None) for i in range(members)]
+    posts += [(20_000 + i, 1, None, 7, f"<{a}><{b}>", None) for i, (a, b) in enumerate((a, b) for a in names for b in names if a < b)]
+    posts = spark.createDataFrame(posts, "Id long, PostTypeId int, ParentId long, OwnerUserId long, Tags string, ClosedDate timestamp")
+    votes = spark.createDataFrame([(i * 100 + n, 10_000 + i, 2) for i in range(members) for n in range(1 + i % 40 // 39 * (i % 7))], "Id long, PostId long, VoteTypeId int")
+    sizes, store = [], expertise.materialize
+
+    def stored(df):
+        sizes.append((kept := store(df)).count())
+        return kept
+
+    monkeypatch.setattr(expertise, "materialize", stored)
+    assert question_routing(posts, votes).groupBy("Id").count().where("count = 5").count() == 66
+    assert 0 < max(sizes) <= 2 * members  # all members of all sets would be 11 times as many rows
+
+
 def test_retention_by_month_and_by_quarter(spark):
     at = lambda month, day=1: dt.datetime(2020 + (month - 1) // 12, (month - 1) % 12 + 1, day, tzinfo=dt.timezone.utc)
     pick = random.Random(4)
