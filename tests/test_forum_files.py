@@ -3,6 +3,7 @@
 import pytest
 
 from dumpling.sources.forum_files import COMMENTS, MalformedFile, read_rows
+from dumpling.sources.xmlrecords import _Parser
 
 
 def write(path, text):
@@ -33,3 +34,13 @@ def test_missing_and_malformed_files_are_named(spark, tmp_folder):
     path = write(f"{tmp_folder}/Bad.xml", "<comments>\n<row Id='1'/>\n<row Id='&'/>\n</comments>\n")
     with pytest.raises(MalformedFile, match=r"Bad.xml is not well-formed XML: line 3"):
         read_rows(spark, path, COMMENTS)
+
+
+def test_files_are_checked_without_collecting_their_records():
+    text = ['<row a="1" />', "<x:row><b>two</b></x:row>", "<row>", "</row>"]
+    counted, found = (_Parser("row", False, "rows", collect) for collect in (False, True))
+    for parser in (counted, found):
+        parser.add([1, 2, 3, 4], text)
+    assert counted.count == found.count == 3
+    assert counted.found == []
+    assert found.take() == [(1, 1, ["a", "1"], []), (2, 2, [], ["b", "two"]), (3, 3, [], [])]
