@@ -1,8 +1,8 @@
 """Repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes of every text and ends a chunk wherever its high bits are
-zero. Since the hash sees only the last 32 bytes, an insertion moves no chunk border but the
-nearest ones, and a passage copied into another text is cut there as it was before. Chunks
+A gear hash rolls over the bytes of every text and ends a chunk wherever it is lower than at
+the bytes near it. Since the hash sees only the last 32 bytes, an insertion moves no chunk border
+but the nearest ones, and a passage copied into another text is cut there as it was before. Chunks
 are compared by digest. Where neighbouring chunks occur elsewhere, stretches of them as long
 as a passage are compared as a whole, so every passage is made of stretches that another
 document holds in one piece.
@@ -23,8 +23,7 @@ from dumpling.session import ship_package
 
 GEARS = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
 _INSIDE = np.arange(256) >> 6 == 2  # bytes inside a character, before which no chunk may end
-CHUNK_BITS = 5  # a border about every 32 bytes, but no sooner than LEAST_BYTES after another
-LEAST_BYTES = 8
+NEAR_BYTES = 16  # a power of two; a border about every 2 * NEAR_BYTES, so that little of a passage lies before its first
 MOST_BYTES = 61  # a prime, so that long runs of one repeated word are cut at each of its letters in turn
 PASSAGE_CHARS = 100
 
@@ -42,13 +41,23 @@ def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def _lowest(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each hash is lower than the NEAR_BYTES before and after it; false where its text has fewer."""
+    lengths = np.diff(offsets)
+    place = np.arange(len(hashes)) + NEAR_BYTES * (1 + np.repeat(np.arange(len(lengths)), lengths))
+    low = np.zeros(len(hashes) + NEAR_BYTES * (len(lengths) + 1), np.uint32)  # zeros between texts, so none looks into the next
+    low[place] = hashes
+    shift = 1
+    while shift < NEAR_BYTES:
+        low = np.minimum(low[:-shift], low[shift:])
+        shift *= 2
+    return (hashes < low[place - NEAR_BYTES]) & (hashes < low[place + 1])
+
+
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks end, in ascending order; every text's end is among them."""
-    borders = np.flatnonzero(gear_hashes(data, offsets) >> np.uint32(32 - CHUNK_BITS) == 0) + 1
-    borders = borders[~np.append(_INSIDE[data], False)[borders]]
-    text = np.searchsorted(offsets, borders, "left")
-    near = (np.diff(borders, prepend=-LEAST_BYTES) < LEAST_BYTES) & (np.diff(text, prepend=-1) == 0)
-    borders = borders[~near]
+    hashes = np.where(np.append(_INSIDE[data], False)[1:], np.uint32(2**32 - 1), gear_hashes(data, offsets))
+    borders = np.flatnonzero(_lowest(hashes, offsets)) + 1
     borders = np.union1d(borders, offsets[1:][np.diff(offsets) > 0])
     before = np.concatenate([[0], borders]).astype(np.int64)[:-1]
     more = (borders - before - 1) // MOST_BYTES

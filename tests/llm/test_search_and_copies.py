@@ -12,7 +12,7 @@ from dumpling.llm import near_copies
 from dumpling.llm.exact_search import top_matches
 from dumpling.llm.fingerprints import add_fingerprint, likeness, phrases, signatures
 from dumpling.llm.near_copies import aligned_similarity, near_copy_classes
-from dumpling.llm.repeats import drop_repeated_passages, repeated_passages
+from dumpling.llm.repeats import chunk_ends, drop_repeated_passages, repeated_passages
 from dumpling.llm.textblocks import text_bytes, word_hashes
 
 from .rows import documents, prose
@@ -114,6 +114,17 @@ def test_repeated_passage_is_found_wherever_it_stands(spark):
     assert cut == {**texts, 4: texts[4].replace(found[4], "")}
 
 
+def test_passages_are_cut_alike_in_other_texts_from_near_their_beginning():
+    ends = lambda texts: set(chunk_ends(*text_bytes(pa.array(texts))).tolist())
+    late = 0
+    for i in range(300):
+        front, passage = prose(1000 + i, 10 + i % 7) + " ", prose(i, 60)
+        alone = ends([passage])
+        assert {n - len(front) for n in ends([front, passage, "", "漢字" * 50]) if len(front) < n <= len(front + passage)} == alone
+        late += min(alone & {n - len(front) for n in ends([front + passage])}) > 0.3 * len(passage)
+    assert late <= 3
+
+
 def test_phrases_from_different_documents_make_no_passage(spark):
     words = prose(700, 60).split()
     phrases = [" ".join(words[i : i + 15]) for i in range(0, 46, 5)]  # each too short for a passage; together they hold all words
